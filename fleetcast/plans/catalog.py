@@ -12,10 +12,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.functions import names
 from fleetcast.functions.names import display_name as display_name_expr
-from fleetcast.operators import evaluate, forecast, prepare, registry, series as series_ops
+from fleetcast.operators import anomaly, evaluate, forecast, points, prepare, registry, report
+from fleetcast.operators import series as series_ops
+from fleetcast.sources import artifacts, messages, store
 from fleetcast.schema import DEFAULT_AS_OF, KEY, SERVE_LOOKBACK, TRAIN_LOOKBACK
-from fleetcast.session import configure
+from fleetcast.session import configure, new_work_path, stable_work_path
 from fleetcast.sources.tables import filter_series as filter_series_op
 from fleetcast.sources.tables import read_table
 from fleetcast.sources.tables import scan_lookback as scan_lookback_op
@@ -156,3 +159,133 @@ def validate_fleet(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 def fleet_validation_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return evaluate.fleet_validation_report(_readings(spark, tables_dir), _models(spark, tables_dir), as_of)
+
+
+# --- forecast log reports ---------------------------------------------------------
+
+def _log(spark, tables_dir):
+    return read_table(configure(spark), tables_dir, "forecast_log")
+
+
+def latest_forecast(spark, tables_dir):
+    return report.latest_forecast(_log(spark, tables_dir))
+
+
+def forecast_by_channel(spark, tables_dir):
+    return report.forecast_by_channel(_log(spark, tables_dir))
+
+
+def forecast_trend(spark, tables_dir):
+    return report.forecast_trend(_log(spark, tables_dir))
+
+
+def workspace_status(spark, tables_dir):
+    return report.workspace_status(_log(spark, tables_dir))
+
+
+def anomaly_score_summary(spark, tables_dir):
+    return report.anomaly_score_summary(_log(spark, tables_dir))
+
+
+def inverse_scale(spark, tables_dir):
+    return report.inverse_scale(_log(spark, tables_dir), _models(spark, tables_dir)).select(
+        KEY, "issued_at", "step", "channel", "yhat_scaled", "yhat")
+
+
+def horizon_end_values(spark, tables_dir):
+    return report.horizon_end_values(_log(spark, tables_dir), _models(spark, tables_dir))
+
+
+def fleet_overview(spark, tables_dir):
+    return report.fleet_overview(_models(spark, tables_dir), _log(spark, tables_dir))
+
+
+# --- anomalies ----------------------------------------------------------------------
+
+def detect_range_anomaly(spark, tables_dir, threshold: float = 0.3):
+    return anomaly.detect_range_anomaly(_log(spark, tables_dir), threshold)
+
+
+def anomaly_severity(spark, tables_dir):
+    return anomaly.anomaly_severity(_log(spark, tables_dir), _readings(spark, tables_dir), _models(spark, tables_dir))
+
+
+def log_anomalies(spark, tables_dir, threshold: float = 0.3, log_path: str | None = None):
+    """Append this issue's anomaly records to the anomaly log and return them."""
+    records = anomaly.anomaly_records(_log(spark, tables_dir), _readings(spark, tables_dir),
+                                      _models(spark, tables_dir), threshold)
+    path = log_path or stable_work_path(spark, "anomaly-log", tables_dir)
+    return anomaly.append_anomalies(records, path)
+
+
+def anomaly_retention(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 90, log_path: str | None = None):
+    """Keep the stored anomaly log to its retention window and return the kept rows."""
+    stored = read_table(configure(spark), tables_dir, "anomaly_log")
+    path = log_path or new_work_path(spark, "anomaly-log-retained")
+    return anomaly.prune_log(stored, path, as_of, days)
+
+
+# --- points and statistics ------------------------------------------------------------
+
+def readings_to_points(spark, tables_dir):
+    return points.readings_to_points(_readings(spark, tables_dir))
+
+
+def pivot_points(spark, tables_dir):
+    return points.pivot_points(points.readings_to_points(_readings(spark, tables_dir)))
+
+
+def count_points(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=timedelta(minutes=60)):
+    return points.count_points(_readings(spark, tables_dir), as_of, lookback)
+
+
+def hourly_means(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK):
+    return points.hourly_means(_readings(spark, tables_dir), as_of, lookback)
+
+
+def recent_channel_means(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=timedelta(minutes=60)):
+    return points.recent_channel_means(_readings(spark, tables_dir), as_of, lookback)
+
+
+def write_readings(spark, tables_dir, path: str | None = None, batch_id: str = "readings"):
+    """Store the readings table partitioned by UTC date and return the stored rows."""
+    target = path or stable_work_path(spark, "readings-store", tables_dir)
+    return store.write_readings(_readings(spark, tables_dir), target, batch_id)
+
+
+# --- messages -------------------------------------------------------------------------
+
+def _messages(spark, tables_dir):
+    return read_table(configure(spark), tables_dir, "messages")
+
+
+def quarantine_messages(spark, tables_dir):
+    return messages.quarantine(_messages(spark, tables_dir))
+
+
+def ingest_arrival_time(spark, tables_dir):
+    return messages.decode_readings(_messages(spark, tables_dir), time_mode="arrival")
+
+
+# --- artifact store ---------------------------------------------------------------------
+
+def _files(spark, tables_dir):
+    return read_table(configure(spark), tables_dir, "model_files")
+
+
+def parse_artifact_name(spark, tables_dir):
+    return artifacts.parse_artifact_name(_files(spark, tables_dir))
+
+
+def scan_model_artifacts(spark, tables_dir):
+    return artifacts.scan_model_artifacts(_files(spark, tables_dir))
+
+
+def pair_model_scaler(spark, tables_dir):
+    return artifacts.pair_model_scaler(_files(spark, tables_dir))
+
+
+def artifact_name(spark, tables_dir):
+    m = _models(spark, tables_dir).select(KEY, "version").distinct()
+    return m.select(KEY, "version", names.model_name(F.col(KEY), F.col("version")).alias("model_name"),
+                    names.scaler_name(F.col(KEY), F.col("version")).alias("scaler_name"))

@@ -24,11 +24,39 @@ SQL_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fleetcast`` importable by Python workers (pandas UDFs, grouped jobs).
+
+    Zips the installed package once per Spark application and registers it
+    with ``addPyFile``; clusters that already deploy the package are
+    unaffected.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="fleetcast-pkg-")
+    archive = shutil.make_archive(os.path.join(target, "fleetcast"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="fleetcast")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings fleetcast expects to an existing session."""
     for key, value in SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
