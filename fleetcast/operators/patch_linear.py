@@ -112,11 +112,16 @@ def _patch_index(cfg: Config) -> np.ndarray:
     return starts[:, None] + np.arange(cfg.patch_length)[None, :]   # (P, L)
 
 
+def _head_scale(cfg: Config) -> float:
+    """Fixed 1/sqrt(fan-in) factor on the head input, keeping early updates small."""
+    return 1.0 / np.sqrt(cfg.patches * cfg.width)
+
+
 def forward(p: Params, z: np.ndarray):
     """Correction for centred series ``z`` of shape (N, C) -> (N, H), plus caches."""
     patches = z[:, _patch_index(p.config)]                    # (N, P, L)
     emb = patches @ p.E + p.e_bias                             # (N, P, d)
-    flat = emb.reshape(z.shape[0], -1)                         # (N, P*d)
+    flat = emb.reshape(z.shape[0], -1) * _head_scale(p.config)  # (N, P*d)
     return flat @ p.W + p.b, (patches, flat)
 
 
@@ -149,7 +154,7 @@ def _loss_and_grads(p: Params, z: np.ndarray, target: np.ndarray):
     g = 2.0 * err / n                                         # (N, H)
     gW = flat.T @ g
     gb = g.sum(axis=0)
-    gflat = (g @ p.W.T).reshape(patches.shape[0], patches.shape[1], -1)   # (N, P, d)
+    gflat = (g @ p.W.T).reshape(patches.shape[0], patches.shape[1], -1) * _head_scale(p.config)
     gE = np.einsum("npl,npd->ld", patches, gflat)
     geb = gflat.sum(axis=(0, 1))
     return loss, [gE, geb, gW, gb]

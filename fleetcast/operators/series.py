@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.schema import DEFAULT_AS_OF, KEY, SEQ, TIME, TRAIN_LOOKBACK
+from fleetcast.session import work_dir
 from fleetcast.sources.tables import scan_lookback
 
 DEDUP_KEYS = [KEY, TIME, SEQ]
@@ -72,13 +73,20 @@ def number_rows(series_df: DataFrame, partitions: int | None = None,
     partition the rows are sorted and ``monotonically_increasing_id`` counts
     them; a small table of ``(partition, id)`` runs turns those local
     numbers into series positions.
+
+    Split points are sampled from data whose order may differ between runs,
+    so the tagged rows are checkpointed (eagerly, to the session's reliable
+    checkpoint folder) before they are used twice; the checkpoint also cuts
+    the lineage for recovery from lost executors.
     """
     spark = series_df.sparkSession
+    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (series_df.repartitionByRange(n, *DEDUP_KEYS)
               .sortWithinPartitions(*DEDUP_KEYS)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_rid", F.monotonically_increasing_id()))
+              .withColumn("_rid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     runs = ranged.groupBy("_pid", KEY).agg(F.min("_rid").alias("_first"),
                                            F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(KEY).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import names
 from fleetcast.functions.names import display_name as display_name_expr
-from fleetcast.operators import anomaly, evaluate, forecast, points, prepare, registry, report
+from fleetcast.operators import (anomaly, evaluate, forecast, patch_linear, points, prepare, registry,
+                                 report, train)
 from fleetcast.operators import series as series_ops
 from fleetcast.sources import artifacts, messages, store
 from fleetcast.schema import DEFAULT_AS_OF, KEY, SERVE_LOOKBACK, TRAIN_LOOKBACK
@@ -289,3 +290,54 @@ def artifact_name(spark, tables_dir):
     m = _models(spark, tables_dir).select(KEY, "version").distinct()
     return m.select(KEY, "version", names.model_name(F.col(KEY), F.col("version")).alias("model_name"),
                     names.scaler_name(F.col(KEY), F.col("version")).alias("scaler_name"))
+
+
+# --- training -----------------------------------------------------------------------------
+
+def _fit(spark, tables_dir, as_of, lookback, config, work_path):
+    cfg = config or patch_linear.Config()
+    base = work_path or new_work_path(spark, "training")
+    outcomes, fits, history = train.fit_all(_readings(spark, tables_dir), as_of, lookback, cfg,
+                                            work_path=base)
+    return cfg, base, outcomes, fits, history
+
+
+def train_per_workspace(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK,
+                        config=None, models_path: str | None = None, work_path: str | None = None):
+    """Fit and save one patch_linear model per eligible machine; one summary row per machine."""
+    cfg, base, _, fits, _ = _fit(spark, tables_dir, as_of, lookback, config, work_path)
+    target = models_path or f"{base}/models"
+    saved = train.save_models(fits, cfg, target)
+    stored = spark.read.parquet(target).join(saved.select(KEY, "trained_rows"), [KEY, "trained_rows"], "left_semi")
+    return fits.join(stored.select(KEY, "version"), KEY, "left").select(
+        KEY, "version", F.col("n_train").cast("bigint").alias("train_sequences"),
+        (F.col("m") - F.col("n_train")).cast("bigint").alias("val_sequences"),
+        F.col("best_val").alias("best_val_loss"))
+
+
+def training_history(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK, config=None,
+                     work_path: str | None = None):
+    """Per machine and epoch: train loss, validation loss and best validation loss so far."""
+    _, _, _, _, history = _fit(spark, tables_dir, as_of, lookback, config, work_path)
+    return history.select(KEY, F.col("epoch").cast("int"), "train_loss", "val_loss", "best_val_loss")
+
+
+def retrain_all(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK, config=None,
+                models_path: str | None = None, work_path: str | None = None):
+    """Monthly retraining: outcome per discovered machine, models saved, outcome table written."""
+    cfg = config or patch_linear.Config()
+    base = work_path or new_work_path(spark, "retrain")
+    span = cfg.context_length + cfg.prediction_length
+    discovered = train.outcome_table(_readings(spark, tables_dir), as_of, lookback, span)
+    if discovered.limit(1).count() == 0:
+        return spark.createDataFrame([], train.OUTCOME_DDL)
+    cfg, base, outcomes, fits, _ = _fit(spark, tables_dir, as_of, lookback, cfg, base)
+    train.save_models(fits, cfg, models_path or f"{base}/models")
+    result = train.outcomes_report(outcomes, fits)
+    result.write.mode("overwrite").parquet(f"{base}/outcome_table")
+    return spark.read.parquet(f"{base}/outcome_table")
+
+
+def training_summary(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK, config=None):
+    """Counts of retraining outcomes by status."""
+    return train.summarize(retrain_all(spark, tables_dir, as_of, lookback, config))
