@@ -18,7 +18,14 @@ from fleetcast.operators import (anomaly, evaluate, forecast, patch_linear, poin
                                  report, train)
 from fleetcast.operators import series as series_ops
 from fleetcast.sources import artifacts, messages, store
-from fleetcast.schema import DEFAULT_AS_OF, KEY, SERVE_LOOKBACK, TRAIN_LOOKBACK
+from fleetcast.streaming import forecast as stream_forecast
+from fleetcast.streaming import hourly as stream_hourly
+from fleetcast.streaming import ingest as stream_ingest
+from fleetcast.streaming import latest as stream_latest
+from fleetcast.streaming import state as stream_state
+from fleetcast.schema import CHANNELS, DEFAULT_AS_OF, KEY, SERVE_LOOKBACK, TRAIN_LOOKBACK
+
+READINGS_COLUMNS = [KEY, "sensor_type", "ts", "seq", *CHANNELS]
 from fleetcast.session import configure, new_work_path, stable_work_path
 from fleetcast.sources.tables import filter_series as filter_series_op
 from fleetcast.sources.tables import read_table
@@ -341,3 +348,91 @@ def retrain_all(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK,
 def training_summary(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK, config=None):
     """Counts of retraining outcomes by status."""
     return train.summarize(retrain_all(spark, tables_dir, as_of, lookback, config))
+
+
+# --- serving cycle and streams --------------------------------------------------------------
+
+def forecast_fleet(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=SERVE_LOOKBACK,
+                   forecasts_path: str | None = None):
+    """One serving cycle: forecast all served machines, append to the forecast table, return the cycle."""
+    out = forecast.forecast_fleet(_readings(spark, tables_dir), _models(spark, tables_dir), as_of, lookback)
+    path = forecasts_path or stable_work_path(spark, "forecasts", tables_dir)
+    forecast.append_forecasts(out, path)
+    stored = forecast.read_forecasts(spark, path)
+    return stored.where(F.col("issued_at") == F.lit(as_of)).select(*out.columns)
+
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def ingest_messages(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW):
+    """Stream the message table through validation into a date-partitioned readings table."""
+    base = run_path or new_work_path(configure(spark), "ingest")
+    stream = stream_state.stream_table(spark, tables_dir, "messages")
+    queries = stream_ingest.start_ingest(stream, f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoints",
+                                         trigger=trigger)
+    stream_ingest.run_until_done(queries)
+    return spark.read.parquet(f"{base}/readings").select(*[c for c in READINGS_COLUMNS])
+
+
+def ingest_progress(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW):
+    """Progress of the ingest stream: stored messages and the newest one."""
+    base = run_path or new_work_path(configure(spark), "ingest-progress")
+    stream = stream_state.stream_table(spark, tables_dir, "messages")
+    q = stream_ingest.start_progress(stream, f"{base}/progress", f"{base}/checkpoints", trigger=trigger)
+    stream_ingest.run_until_done([q])
+    return stream_ingest.read_progress(spark, f"{base}/progress")
+
+
+def _forecast_stream(spark, tables_dir, run_path, trigger):
+    base = run_path or new_work_path(configure(spark), "forecast-stream")
+    stream = stream_state.stream_table(spark, tables_dir, "readings")
+    q = stream_forecast.start_forecast_stream(stream, f"{tables_dir.rstrip('/')}/models.parquet",
+                                              f"{base}/forecasts", f"{base}/state", f"{base}/checkpoint",
+                                              trigger=trigger)
+    stream_ingest.run_until_done([q])
+    return stream_forecast.last_forecasts(spark, f"{base}/forecasts")
+
+
+def stream_forecast_job(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW):
+    """Streaming forecaster over the readings table; each machine's last forecast."""
+    out = _forecast_stream(spark, tables_dir, run_path, trigger)
+    return out.select(KEY, "issued_at", "step", "channel", "yhat_scaled", "yhat")
+
+
+def refresh_models(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW):
+    """Model version each machine's last streamed forecast used, beside the registry's newest."""
+    out = _forecast_stream(spark, tables_dir, run_path, trigger)
+    used = out.select(KEY, "model_version", "backend", "batch_id").distinct()
+    newest = registry.latest_model(_models(spark, tables_dir)).select(KEY, F.col("version").alias("newest_version"))
+    return used.join(newest, KEY, "left").withColumn(
+        "up_to_date", F.col("model_version") == F.col("newest_version"))
+
+
+def stream_latest_forecast(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW):
+    """Each machine's newest forecast, kept while the forecast log streams in."""
+    base = run_path or new_work_path(configure(spark), "latest-forecast")
+    stream = stream_state.stream_table(spark, tables_dir, "forecast_log")
+    q = stream_latest.start_latest_forecast(stream, f"{base}/state", f"{base}/checkpoint", trigger=trigger)
+    stream_ingest.run_until_done([q])
+    return stream_latest.read_latest(spark, f"{base}/state")
+
+
+def stream_range_anomaly(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW,
+                         threshold: float = 0.3):
+    """Out-of-range flags kept up to date while the forecast log streams in."""
+    base = run_path or new_work_path(configure(spark), "range-anomaly")
+    stream = stream_state.stream_table(spark, tables_dir, "forecast_log")
+    q = stream_latest.start_latest_forecast(stream, f"{base}/state", f"{base}/checkpoint", trigger=trigger)
+    stream_ingest.run_until_done([q])
+    return stream_latest.range_anomalies(spark, f"{base}/state", threshold)
+
+
+def stream_hourly_means(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW,
+                        delay: timedelta = timedelta(minutes=60)):
+    """Hourly means maintained over the streamed readings, late rows dropped, open hours flushed."""
+    base = run_path or new_work_path(configure(spark), "hourly-stream")
+    stream = stream_state.stream_table(spark, tables_dir, "readings")
+    q = stream_hourly.start_hourly_means(stream, f"{base}/state", f"{base}/checkpoint", delay, trigger=trigger)
+    stream_ingest.run_until_done([q])
+    return stream_hourly.hourly_result(spark, f"{base}/state", flush=True)
