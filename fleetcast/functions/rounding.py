@@ -19,3 +19,13 @@ def round_half_even(x: Column, decimals: int) -> Column:
 def round_half_up(x: Column, decimals: int) -> Column:
     """Round half away from zero, for display values."""
     return F.round(x, decimals)
+
+
+def mean_rounded_half_even(x: Column, decimals: int) -> Column:
+    """Double mean of the non-null, non-NaN values, rounded like ``round_half_even``."""
+    return round_half_even(F.avg(F.nanvl(x, F.lit(None).cast("double"))), decimals)
+
+
+def ratio_rounded_half_even(total: Column, count: Column, decimals: int) -> Column:
+    """``total / count`` of a double sum, rounded like ``round_half_even``."""
+    return round_half_even(F.when(count > 0, total / count.cast("double")), decimals)

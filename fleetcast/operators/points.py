@@ -7,8 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.functions.rounding import round_half_even
-from fleetcast.functions.scaling import present
+from fleetcast.functions.rounding import mean_rounded_half_even
 from fleetcast.operators.series import series
 from fleetcast.schema import CHANNELS, DEFAULT_AS_OF, KEY, SEQ, TIME, TRAIN_LOOKBACK
 from fleetcast.sources.tables import scan_lookback
@@ -50,7 +49,7 @@ def hour_start(ts) -> F.Column:
 
 def channel_means(df: DataFrame, keys: list) -> DataFrame:
     """Mean of non-missing values per key, rounded to 3 decimals (ties to even), and row count."""
-    aggs = [round_half_even(F.avg(present(F.col(c))), 3).alias(f"{c}_mean") for c in CHANNELS]
+    aggs = [mean_rounded_half_even(F.col(c), 3).alias(f"{c}_mean") for c in CHANNELS]
     return df.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("num_points_used"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetcast.functions.rounding import round_half_even
+from fleetcast.functions.rounding import ratio_rounded_half_even
 from fleetcast.functions.scaling import present
 from fleetcast.operators.points import HOUR_US, hour_start
 from fleetcast.operators.series import valid_key
@@ -83,8 +83,7 @@ def hourly_partials(rows: DataFrame) -> DataFrame:
 
 def finalize(partials: DataFrame) -> DataFrame:
     """Means rounded to 3 decimals (ties to even) from sums and counts."""
-    means = [round_half_even(F.when(F.col(f"k_{c}") > 0, F.col(f"s_{c}") / F.col(f"k_{c}")), 3).alias(f"{c}_mean")
-             for c in CHANNELS]
+    means = [ratio_rounded_half_even(F.col(f"s_{c}"), F.col(f"k_{c}"), 3).alias(f"{c}_mean") for c in CHANNELS]
     return partials.select(KEY, "hour", *means, F.col("n").alias("num_points_used"))
 
 
