@@ -191,14 +191,19 @@ def forecast_fleet(readings: DataFrame, models: DataFrame, as_of: datetime = DEF
 
 
 def append_forecasts(forecasts: DataFrame, path: str) -> None:
-    """Write one cycle's forecasts; re-running a cycle replaces only that cycle.
+    """Append one cycle's forecasts; a cycle that is already stored is not written again.
 
-    The table is partitioned by the issue time, and dynamic partition
-    overwrite makes the write idempotent per cycle.
+    The table is partitioned by the issue time (``cycle``), so re-running a
+    cycle adds no copies and earlier cycles are never replaced.
     """
-    (forecasts.withColumn("cycle", F.date_format("issued_at", "yyyyMMdd'T'HHmmss.SSSSSS"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cycle").parquet(path))
+    from fleetcast.streaming.state import path_exists
+
+    spark = forecasts.sparkSession
+    tagged = forecasts.withColumn("cycle", F.date_format("issued_at", "yyyyMMdd'T'HHmmss.SSSSSS"))
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).select("cycle").distinct()
+        tagged = tagged.join(stored, "cycle", "left_anti")
+    tagged.write.mode("append").partitionBy("cycle").parquet(path)
 
 
 def read_forecasts(spark, path: str) -> DataFrame:

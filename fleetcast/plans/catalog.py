@@ -341,7 +341,7 @@ def retrain_all(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK,
     cfg, base, outcomes, fits, _ = _fit(spark, tables_dir, as_of, lookback, cfg, base)
     train.save_models(fits, cfg, models_path or f"{base}/models")
     result = train.outcomes_report(outcomes, fits)
-    result.write.mode("overwrite").parquet(f"{base}/outcome_table")
+    result.write.mode("errorifexists").parquet(f"{base}/outcome_table")
     return spark.read.parquet(f"{base}/outcome_table")
 
 

@@ -1,8 +1,8 @@
 """Writing readings as a date-partitioned table.
 
-Each write is one batch: rows are stored under ``date=<UTC day>/batch=<id>``
-with dynamic partition overwrite, so writing the same batch again replaces
-exactly its own files and never duplicates rows, while other batches stay.
+Each write is one batch: rows are appended under ``date=<UTC day>/batch=<id>``.
+A batch that is already stored is not written again, so re-running the
+same batch never duplicates rows and nothing stored is ever replaced.
 Scans of the table prune whole days through the ``date`` column.
 """
 
@@ -28,10 +28,20 @@ def write_readings(readings: DataFrame, path: str, batch_id: str) -> DataFrame:
 
     if not re.match(BATCH_PATTERN, batch_id):
         raise ValueError("batch_id must be a plain name")
-    out = with_date(readings).withColumn("batch", F.lit(batch_id))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "batch").parquet(path))
-    return read_batch(readings.sparkSession, path, batch_id, readings.columns)
+    spark = readings.sparkSession
+    if not batch_stored(spark, path, batch_id):
+        out = with_date(readings).withColumn("batch", F.lit(batch_id))
+        out.write.mode("append").partitionBy("date", "batch").parquet(path)
+    return read_batch(spark, path, batch_id, readings.columns)
+
+
+def batch_stored(spark, path: str, batch_id: str) -> bool:
+    """True when the table at ``path`` already holds rows of ``batch_id``."""
+    from fleetcast.streaming.state import path_exists
+
+    if not path_exists(spark, path):
+        return False
+    return read_store(spark, path).where(F.col("batch") == F.lit(batch_id)).limit(1).count() > 0
 
 
 def read_store(spark, path: str) -> DataFrame:
