@@ -118,11 +118,21 @@ def _head_scale(cfg: Config) -> float:
 
 
 def forward(p: Params, z: np.ndarray):
-    """Correction for centred series ``z`` of shape (N, C) -> (N, H), plus caches."""
-    patches = z[:, _patch_index(p.config)]                    # (N, P, L)
-    emb = patches @ p.E + p.e_bias                             # (N, P, d)
-    flat = emb.reshape(z.shape[0], -1) * _head_scale(p.config)  # (N, P*d)
-    return flat @ p.W + p.b, (patches, flat)
+    """Correction for centred series ``z`` of shape (N, C) -> (N, H), plus caches.
+
+    Embedding and head are both linear, so they are contracted into one
+    ``(P, L, H)`` tensor per call: ``M = s * E . W`` and a bias ``c``. This is
+    the same function as embedding every patch into ``width`` features and
+    applying the head, at a fraction of the arithmetic.
+    """
+    cfg = p.config
+    scale = _head_scale(cfg)
+    W3 = p.W.reshape(cfg.patches, cfg.width, -1)                 # (P, d, H)
+    M = scale * np.matmul(p.E, W3)                               # (P, L, H)
+    c = scale * (p.e_bias @ W3.sum(axis=0)) + p.b                # (H,)
+    patches = z[:, _patch_index(cfg)]                            # (N, P, L)
+    out = patches.reshape(z.shape[0], -1) @ M.reshape(-1, M.shape[-1]) + c
+    return out, (patches, W3, scale)
 
 
 def predict(p: Params | None, context: np.ndarray, horizon: int) -> np.ndarray:
@@ -147,17 +157,16 @@ def predict(p: Params | None, context: np.ndarray, horizon: int) -> np.ndarray:
 
 def _loss_and_grads(p: Params, z: np.ndarray, target: np.ndarray):
     """MSE of centred inputs ``z`` (N, C) against centred targets (N, H) and gradients."""
-    pred, (patches, flat) = forward(p, z)
+    pred, (patches, W3, scale) = forward(p, z)
     err = pred - target
-    n = err.size
     loss = float(np.mean(err * err))
-    g = 2.0 * err / n                                         # (N, H)
-    gW = flat.T @ g
-    gb = g.sum(axis=0)
-    gflat = (g @ p.W.T).reshape(patches.shape[0], patches.shape[1], -1) * _head_scale(p.config)
-    gE = np.einsum("npl,npd->ld", patches, gflat)
-    geb = gflat.sum(axis=(0, 1))
-    return loss, [gE, geb, gW, gb]
+    g = 2.0 * err / err.size                                     # (N, H)
+    gM = (patches.reshape(patches.shape[0], -1).T @ g).reshape(patches.shape[1], patches.shape[2], -1)
+    gc = g.sum(axis=0)                                           # (H,)
+    gW3 = scale * (np.matmul(p.E.T, gM) + np.outer(p.e_bias, gc)[None, :, :])
+    gE = scale * np.tensordot(gM, W3, axes=([0, 2], [0, 2]))
+    geb = scale * (W3.sum(axis=0) @ gc)
+    return loss, [gE, geb, gW3.reshape(p.W.shape), gc]
 
 
 def _centre(ctx: np.ndarray, tgt: np.ndarray):
@@ -169,28 +178,37 @@ def _centre(ctx: np.ndarray, tgt: np.ndarray):
 
 
 class AdamW:
+    """AdamW with global-norm gradient clipping, on one flat parameter vector."""
+
     def __init__(self, params: Params, cfg: Config):
         self.cfg = cfg
-        self.m = [np.zeros_like(a) for a in params.arrays()]
-        self.v = [np.zeros_like(a) for a in params.arrays()]
+        self.sizes = [a.size for a in params.arrays()]
+        n = sum(self.sizes)
+        self.m = np.zeros(n)
+        self.v = np.zeros(n)
         self.t = 0
 
     def step(self, params: Params, grads):
         cfg = self.cfg
-        norm = np.sqrt(sum(float(np.sum(g * g)) for g in grads))
+        g = np.concatenate([x.ravel() for x in grads])
+        norm = float(np.sqrt(g @ g))
         if cfg.grad_clip and norm > cfg.grad_clip:
-            grads = [g * (cfg.grad_clip / (norm + 1e-6)) for g in grads]
+            g *= cfg.grad_clip / (norm + 1e-6)
         self.t += 1
         b1, b2, eps, lr = 0.9, 0.999, 1e-8, cfg.learning_rate
-        for a, g, m, v in zip(params.arrays(), grads, self.m, self.v):
-            a *= (1.0 - lr * cfg.weight_decay)
-            m *= b1
-            m += (1 - b1) * g
-            v *= b2
-            v += (1 - b2) * g * g
-            mhat = m / (1 - b1 ** self.t)
-            vhat = v / (1 - b2 ** self.t)
-            a -= lr * mhat / (np.sqrt(vhat) + eps)
+        self.m *= b1
+        self.m += (1 - b1) * g
+        self.v *= b2
+        self.v += (1 - b2) * (g * g)
+        denom = np.sqrt(self.v / (1 - b2 ** self.t))
+        denom += eps
+        update = (lr / (1 - b1 ** self.t)) * self.m / denom
+        start = 0
+        for a, n in zip(params.arrays(), self.sizes):
+            flat = a.reshape(-1)
+            flat *= (1.0 - lr * cfg.weight_decay)
+            flat -= update[start:start + n]
+            start += n
 
 
 def sequences_from_rows(values: np.ndarray, span: int) -> np.ndarray:
