@@ -10,7 +10,7 @@ from fleetcast.plans import catalog
 
 TABLES = ["readings", "messages", "models", "model_files", "forecast_log", "anomaly_log"]
 # Rounded means can land on either side of a tie depending on summation order.
-LOOSE = {"hourly_means", "recent_channel_means"}
+LOOSE = {"hourly_means", "recent_channel_means", "stream_hourly_means"}
 
 
 def _norm(v):
