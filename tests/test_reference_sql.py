@@ -11,6 +11,8 @@ from fleetcast.plans import catalog
 TABLES = ["readings", "messages", "models", "model_files", "forecast_log", "anomaly_log"]
 # Rounded means can land on either side of a tie depending on summation order.
 LOOSE = {"hourly_means", "recent_channel_means", "stream_hourly_means"}
+# Jobs returning nested arrays are compared inside DuckDB rather than row by row in Python.
+NESTED = {"sliding_sequences": ["context", "target"], "gap_aware_sequences": ["context", "target"]}
 
 
 def _norm(v):
@@ -39,15 +41,35 @@ def _close(a, b, tol):
 
 @pytest.mark.parametrize("store", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql.available())
-def test_job_matches_reference_sql(spark, data_root, name, store):
+def test_job_matches_reference_sql(spark, data_root, name, store, scratch):
     tables_dir = f"{data_root}/{store}"
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    got = sorted((tuple(_norm(x) for x in r) for r in getattr(catalog, name)(spark, tables_dir).collect()), key=repr)
+    result = getattr(catalog, name)(spark, tables_dir)
+    if name in NESTED:
+        _compare_in_duckdb(con, result, reference_sql.load(name), NESTED[name], scratch)
+        return
+    got = sorted((tuple(_norm(x) for x in r) for r in result.collect()), key=repr)
     want = sorted((tuple(_norm(x) for x in r) for r in con.sql(reference_sql.load(name)).fetchall()), key=repr)
     if name in LOOSE:
         assert len(got) == len(want)
         assert all(_close(a, b, 0.0011) for a, b in zip(got, want))
     else:
         assert got == want
+
+
+def _compare_in_duckdb(con, result, sql, nested, scratch):
+    """Both-way EXCEPT ALL of the job's rows and the SQL rows, nested doubles rounded."""
+    path = f"{scratch}/result"
+    result.write.parquet(path)
+    con.execute(f"CREATE VIEW got AS SELECT * FROM '{path}/*.parquet'")
+    con.execute(f"CREATE VIEW want AS {sql}")
+    cols = result.columns
+    norm = ", ".join(
+        f"list_transform({c}, lambda r: list_transform(r, lambda x: round(x, 9))) AS {c}" if c in nested else c
+        for c in cols)
+    got_n, want_n = f"SELECT {norm} FROM got", f"SELECT {norm} FROM want"
+    assert con.sql(f"SELECT count(*) FROM got").fetchall() == con.sql("SELECT count(*) FROM want").fetchall()
+    assert con.sql(f"SELECT count(*) FROM ({got_n} EXCEPT ALL {want_n})").fetchall()[0][0] == 0
+    assert con.sql(f"SELECT count(*) FROM ({want_n} EXCEPT ALL {got_n})").fetchall()[0][0] == 0
