@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.scaling import present, scaler_columns
-from fleetcast.operators.forecast import (baseline_matrix, forecast_matrix, max_model_length,
-                                          scaled_row)
+from fleetcast.operators.forecast import forecast_matrix, max_model_length, scaled_row
 from fleetcast.operators.prepare import channel_stats, impute, scale_with_bounds
 from fleetcast.operators.registry import newest_models, usable_reason
-from fleetcast.operators.series import newest_rows, series
+from fleetcast.operators.series import newest_rows, recent_rows, series
 from fleetcast.schema import (CHANNELS, CONTEXT_LENGTH, DEFAULT_AS_OF, KEY, MAPE_EPSILON,
                               PREDICTION_LENGTH, SEQ, TIME, TRAIN_LOOKBACK, VALIDATION_MIN_ROWS,
                               VALIDATION_WINDOWS_MINUTES)
@@ -28,9 +27,9 @@ def holdout_split(readings: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                   prediction_length: int = PREDICTION_LENGTH) -> DataFrame:
     """The newest ``H`` rows are actuals (step 1 oldest) and the ``C`` before them context."""
     span = context_length + prediction_length
-    s = series(readings, as_of, lookback)
-    counts = s.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= span)
-    top = newest_rows(s, span).join(counts, KEY, "left_semi")
+    counts = series(readings, as_of, lookback).groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.where(F.col("_rows") >= span)
+    top = newest_rows(recent_rows(readings, as_of, lookback), span).join(counts, KEY, "left_semi")
     actual = F.col("rn") <= prediction_length
     return top.select(
         KEY, SEQ, TIME,
@@ -57,9 +56,8 @@ def backtest_pairs(readings: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     channel's ``C`` scaled context values.
     """
     span = context_length + prediction_length
-    s = series(readings, as_of, lookback)
-    stats = channel_stats(s).where(F.col("rows") >= span)
-    top = newest_rows(s, span).join(stats, KEY)
+    stats = channel_stats(series(readings, as_of, lookback)).where(F.col("rows") >= span)
+    top = newest_rows(recent_rows(readings, as_of, lookback), span).join(stats, KEY)
     scaled = scale_with_bounds(impute(top))
     cells = _long_cells(scaled, prediction_length)
     per = Window.partitionBy(KEY, "channel")
@@ -154,7 +152,7 @@ def validation_contexts(readings: DataFrame, models: DataFrame, as_of: datetime
     model_rows = model_rows.join(chosen.select(KEY, "lookback_minutes", F.col("rows").alias("_rows")), KEY)
     model_rows = model_rows.where(F.col("_rows") >= F.col("context_length") + F.col("prediction_length"))
     limit = max_model_length(models, "context_length", "prediction_length")
-    s = series(readings, as_of, timedelta(minutes=widest))
+    s = recent_rows(readings, as_of, timedelta(minutes=widest))
     s = s.join(model_rows.select(KEY, "lookback_minutes"), KEY).where(
         F.col(TIME) >= F.lit(as_of) - F.make_dt_interval(mins=F.col("lookback_minutes")))
     top = newest_rows(s.drop("lookback_minutes"), max(limit, 1))
@@ -204,4 +202,4 @@ def fleet_validation_report(readings: DataFrame, models: DataFrame,
 
 __all__ = ["holdout_split", "backtest_pairs", "backtest_context_mean", "error_metrics",
            "validation_summary", "mape_grades", "adaptive_lookback", "validate_fleet",
-           "fleet_validation_report", "baseline_matrix"]
+           "fleet_validation_report"]

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from fleetcast.functions.scaling import clip_unit, is_missing, minmax, scaler_columns, unscale
 from fleetcast.operators import patch_linear
 from fleetcast.operators.registry import newest_models, usable_reason
-from fleetcast.operators.series import newest_rows, series, series_counts
+from fleetcast.operators.series import newest_rows, recent_rows
 from fleetcast.schema import (BASELINE_BACKENDS, CHANNELS, DEFAULT_AS_OF, KEY, SEQ, SERVE_LOOKBACK,
                               TIME, TRAINED_BACKEND)
 
@@ -54,10 +54,11 @@ def context_rows(series_df: DataFrame, model_rows: DataFrame, max_len: int,
     Machines with fewer rows than their context give nothing. Returns the
     rows with ``rn`` (1 = newest) and the model columns.
     """
-    counts = series_counts(series_df, "_rows")
-    top = newest_rows(series_df, max(max_len, 1))
-    joined = top.join(model_rows, KEY).join(counts, KEY)
-    return joined.where((F.col("rn") <= F.col(length_col)) & (F.col("_rows") >= F.col(length_col)))
+    top = newest_rows(series_df, max(max_len, 1)).join(model_rows, KEY)
+    top = top.where(F.col("rn") <= F.col(length_col))
+    full = top.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows"), F.first(length_col).alias("_len"))
+    full = full.where(F.col("_rows") >= F.col("_len")).select(KEY)
+    return top.join(full, KEY, "left_semi")
 
 
 def scaled_row(clip: bool = True) -> Column:
@@ -86,7 +87,7 @@ def latest_context(readings: DataFrame, models: DataFrame, as_of: datetime = DEF
         newest = newest.where(usable_reason().isNull())
     model_rows = newest.select(KEY, "version", "backend", "context_length", "prediction_length",
                                "weights", *scaler_columns("scaler"))
-    rows = context_rows(series(readings, as_of, lookback), model_rows, max_model_length(models))
+    rows = context_rows(recent_rows(readings, as_of, lookback), model_rows, max_model_length(models))
     model_cols = ["version", "backend", "context_length", "prediction_length", "weights",
                   *[f"{b}_{c}" for c in CHANNELS for b in ("lo", "hi")]]
     return gather_context(rows, model_cols)

@@ -37,6 +37,12 @@ def valid_key(column: str = KEY) -> Column:
     return F.col(column).isNotNull() & (F.col(column) != F.lit(""))
 
 
+def recent_rows(readings: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                lookback: timedelta = TRAIN_LOOKBACK) -> DataFrame:
+    """Readings of valid machines in the range, copies not yet removed."""
+    return scan_lookback(readings, as_of, lookback).where(valid_key())
+
+
 def series(readings: DataFrame, as_of: datetime = DEFAULT_AS_OF,
            lookback: timedelta = TRAIN_LOOKBACK) -> DataFrame:
     """The de-duplicated readings of every machine in ``[as_of - lookback, as_of)``.
@@ -45,8 +51,7 @@ def series(readings: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     and time as well; de-duplicating on ``(id, ts, seq)`` keeps the shuffle
     spread over all readings instead of over machines.
     """
-    rows = scan_lookback(readings, as_of, lookback).where(valid_key())
-    return rows.dropDuplicates(DEDUP_KEYS)
+    return recent_rows(readings, as_of, lookback).dropDuplicates(DEDUP_KEYS)
 
 
 def series_counts(series_df: DataFrame, name: str = "rows") -> DataFrame:
@@ -54,14 +59,18 @@ def series_counts(series_df: DataFrame, name: str = "rows") -> DataFrame:
     return series_df.groupBy(KEY).agg(F.count(F.lit(1)).alias(name))
 
 
-def newest_rows(series_df: DataFrame, n: int, rank_col: str = "rn") -> DataFrame:
-    """The newest ``n`` rows of every machine; ``rank_col`` is 1 for the newest.
+def newest_rows(rows: DataFrame, n: int, rank_col: str = "rn") -> DataFrame:
+    """The newest ``n`` distinct readings of every machine; ``rank_col`` is 1 for the newest.
 
-    ``n`` is a literal so the limit runs partially before the exchange and a
-    busy machine ships at most ``n`` rows per input partition.
+    Works on rows that may still contain copies: copies share ``(ts, seq)``
+    and so share a dense rank, and are dropped after the limit. ``n`` is a
+    literal, so the limit runs partially before the exchange; a busy
+    machine ships at most ``n`` readings (and their copies) per input
+    partition, and no full-table de-duplication is needed.
     """
     w = Window.partitionBy(KEY).orderBy(F.col(TIME).desc(), F.col(SEQ).desc())
-    return series_df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(n))
+    top = rows.withColumn(rank_col, F.dense_rank().over(w)).where(F.col(rank_col) <= F.lit(n))
+    return top.dropDuplicates(DEDUP_KEYS)
 
 
 def number_rows(series_df: DataFrame, partitions: int | None = None,

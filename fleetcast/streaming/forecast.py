@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetcast.functions.scaling import scaler_columns
 from fleetcast.operators.forecast import explode_forecast, forecast_matrix, gather_context, max_model_length
 from fleetcast.operators.registry import newest_models, usable_reason
-from fleetcast.operators.series import DEDUP_KEYS, newest_rows, valid_key
+from fleetcast.operators.series import newest_rows, valid_key
 from fleetcast.schema import CHANNELS, KEY, SEQ, SERVE_LOOKBACK, TIME
 from fleetcast.streaming.state import MergeState, path_exists
 
@@ -35,8 +35,7 @@ STATE_COLUMNS = [KEY, "sensor_type", TIME, SEQ, *CHANNELS]
 
 def rows_state(spark: SparkSession, path: str, keep: int, schema) -> MergeState:
     def merge(df: DataFrame) -> DataFrame:
-        distinct = df.dropDuplicates(DEDUP_KEYS)
-        return newest_rows(distinct, max(keep, 1)).drop("rn").select(*STATE_COLUMNS)
+        return newest_rows(df, max(keep, 1)).drop("rn").select(*STATE_COLUMNS)
 
     return MergeState(spark, path, merge, lambda: spark.createDataFrame([], schema))
 
