@@ -39,8 +39,12 @@ def _close(a, b, tol):
     return True
 
 
+# Reference SQL for part of a job's rows; compared by its own test below.
+PARTIAL = {"validate_fleet_baselines"}
+
+
 @pytest.mark.parametrize("store", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", [n for n in reference_sql.available() if n not in PARTIAL])
 def test_job_matches_reference_sql(spark, data_root, name, store, scratch):
     tables_dir = f"{data_root}/{store}"
     con = duckdb.connect()
@@ -73,3 +77,18 @@ def _compare_in_duckdb(con, result, sql, nested, scratch):
     assert con.sql(f"SELECT count(*) FROM got").fetchall() == con.sql("SELECT count(*) FROM want").fetchall()
     assert con.sql(f"SELECT count(*) FROM ({got_n} EXCEPT ALL {want_n})").fetchall()[0][0] == 0
     assert con.sql(f"SELECT count(*) FROM ({want_n} EXCEPT ALL {got_n})").fetchall()[0][0] == 0
+
+
+def test_validate_fleet_baseline_rows(spark, data_root):
+    """Machines served by a baseline rule have fixed backtest errors; sf0.1 has such machines."""
+    from pyspark.sql import functions as F
+
+    tables_dir = f"{data_root}/sf0.1"
+    con = duckdb.connect()
+    for t in ("readings", "models"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
+    baseline = catalog.latest_model(spark, tables_dir).where(F.col("backend") != "patch_linear").select("workspace_id")
+    got = catalog.validate_fleet(spark, tables_dir).join(baseline, "workspace_id", "left_semi").collect()
+    want = con.sql(reference_sql.load("validate_fleet_baselines")).fetchall()
+    assert len(got) > 0
+    assert sorted(tuple(_norm(x) for x in r) for r in got) == sorted(tuple(_norm(x) for x in r) for r in want)
