@@ -30,6 +30,8 @@ from fleetcast.sources.tables import scan_lookback
 
 DEDUP_KEYS = [KEY, TIME, SEQ]
 DEFAULT_CHUNK_ROWS = 4096
+# Largest run table broadcast by ``number_rows`` (about 50 bytes per row).
+BROADCAST_RUN_ROWS = 500_000
 
 
 def valid_key(column: str = KEY) -> Column:
@@ -99,8 +101,15 @@ def number_rows(series_df: DataFrame, partitions: int | None = None,
     runs = ranged.groupBy("_pid", KEY).agg(F.min("_rid").alias("_first"),
                                            F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(KEY).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = ranged.join(runs.select("_pid", KEY, "_first", "_offset"), ["_pid", KEY])
+    runs = (runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .select("_pid", KEY, "_first", "_offset").checkpoint(eager=True))
+    # One row per (partition, machine) run: at most partitions + machines rows.
+    # Broadcast it when its counted size allows, so the series keeps its
+    # range partitioning; otherwise a shuffle join on (partition, machine),
+    # whose groups are bounded by one partition each.
+    if runs.count() <= BROADCAST_RUN_ROWS:
+        runs = F.broadcast(runs)
+    out = ranged.join(runs, ["_pid", KEY])
     out = out.withColumn(pos_col, F.col("_offset") + F.col("_rid") - F.col("_first") + F.lit(1))
     return out.drop("_pid", "_rid", "_first", "_offset")
 
