@@ -10,6 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Jobs whose SQL agrees only to within rounding: a double mean rounded at a tie
+# depends on summation order, which neither engine fixes.
+APPROXIMATE = frozenset({"hourly_means", "recent_channel_means", "stream_hourly_means"})
+
+
 def load(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 

@@ -10,7 +10,7 @@ from fleetcast.plans import catalog
 
 TABLES = ["readings", "messages", "models", "model_files", "forecast_log", "anomaly_log"]
 # Rounded means can land on either side of a tie depending on summation order.
-LOOSE = {"hourly_means", "recent_channel_means", "stream_hourly_means"}
+LOOSE = reference_sql.APPROXIMATE
 # Jobs returning nested arrays are compared inside DuckDB rather than row by row in Python.
 NESTED = {"sliding_sequences": ["context", "target"], "gap_aware_sequences": ["context", "target"]}
 
