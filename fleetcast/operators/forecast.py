@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions.scaling import clip_unit, is_missing, minmax, scaler_columns, unscale
+from fleetcast.functions.scaling import clip_unit, minmax, scaler_columns, unscale
 from fleetcast.operators import patch_linear
 from fleetcast.operators.registry import newest_models, usable_reason
 from fleetcast.operators.series import newest_rows, recent_rows
@@ -210,6 +210,3 @@ def append_forecasts(forecasts: DataFrame, path: str) -> None:
 def read_forecasts(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("cycle")
 
-
-def missing_cells(df: DataFrame) -> Column:
-    return is_missing(F.col("yhat_scaled"))
