@@ -165,3 +165,26 @@ def hourly_result(spark: SparkSession, root: str, flush: bool = True) -> DataFra
         out = out.unionByName(p)
     return out
 
+
+
+def start_hourly_means_watermarked(readings_stream: DataFrame, output_path: str, checkpoint: str,
+                                   delay: timedelta = timedelta(minutes=60),
+                                   trigger: dict | None = None) -> StreamingQuery:
+    """The same means with Spark's own event-time watermark and windowed aggregation.
+
+    Spark advances the watermark once per micro-batch, so rows late relative
+    to rows of the same batch are kept; the per-row rule above is exact.
+    Hours are appended to ``output_path`` once the watermark passes their end.
+    """
+    minutes = int(delay.total_seconds() // 60)
+    rows = (readings_stream.where(valid_key())
+            .withWatermark(TIME, f"{minutes} minutes")
+            .dropDuplicatesWithinWatermark([SEQ]))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(present(F.col(c))).alias(f"s_{c}") for c in CHANNELS]
+    aggs += [F.count(present(F.col(c))).alias(f"k_{c}") for c in CHANNELS]
+    hourly = rows.groupBy(KEY, F.window(TIME, "1 hour").alias("w")).agg(*aggs)
+    out = finalize(hourly.withColumn("hour", F.col("w.start")).drop("w"))
+    writer = (out.writeStream.outputMode("append").format("parquet").option("path", output_path)
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -70,3 +70,21 @@ def test_hourly_stream_applies_the_late_rule(spark, scratch):
     got = hourly.hourly_result(spark, f"{scratch}/state").agg({"num_points_used": "sum"}).first()[0]
     assert got == 31
     assert state.path_exists(spark, f"{scratch}/state/closed")
+
+
+def test_watermarked_hourly_stream_matches_batch_without_late_rows(spark, scratch):
+    from fleetcast.operators.points import hourly_means
+
+    rows = series_rows("m", 40, step=timedelta(minutes=5)) + series_rows("n", 20, start_seq=500,
+                                                                           step=timedelta(minutes=9))
+    df = readings(spark, rows)
+    src = f"{scratch}/readings"
+    _append(df, src)
+    stream = spark.readStream.schema(df.schema).parquet(src)
+    q = hourly.start_hourly_means_watermarked(stream, f"{scratch}/out", f"{scratch}/ck", trigger=ONCE)
+    ingest.run_until_done([q])
+    got = spark.read.parquet(f"{scratch}/out")
+    want = hourly_means(df, AS_OF)
+    # Append mode withholds the hours the final watermark has not passed yet.
+    joined = want.join(got.select("workspace_id", "hour", "num_points_used"), ["workspace_id", "hour", "num_points_used"])
+    assert got.count() == joined.count() and 0 < got.count() <= want.count()
