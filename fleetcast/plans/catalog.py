@@ -301,11 +301,11 @@ def artifact_name(spark, tables_dir):
 
 # --- training -----------------------------------------------------------------------------
 
-def _fit(spark, tables_dir, as_of, lookback, config, work_path):
+def _fit(spark, tables_dir, as_of, lookback, config, work_path, outcomes=None):
     cfg = config or patch_linear.Config()
     base = work_path or new_work_path(spark, "training")
     outcomes, fits, history = train.fit_all(_readings(spark, tables_dir), as_of, lookback, cfg,
-                                            work_path=base)
+                                            work_path=base, outcomes=outcomes)
     return cfg, base, outcomes, fits, history
 
 
@@ -335,10 +335,11 @@ def retrain_all(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK,
     cfg = config or patch_linear.Config()
     base = work_path or new_work_path(spark, "retrain")
     span = cfg.context_length + cfg.prediction_length
-    discovered = train.outcome_table(_readings(spark, tables_dir), as_of, lookback, span)
+    train.outcome_table(_readings(spark, tables_dir), as_of, lookback, span).write.parquet(f"{base}/discovered")
+    discovered = spark.read.parquet(f"{base}/discovered")
     if discovered.limit(1).count() == 0:
         return spark.createDataFrame([], train.OUTCOME_DDL)
-    cfg, base, outcomes, fits, _ = _fit(spark, tables_dir, as_of, lookback, cfg, base)
+    cfg, base, outcomes, fits, _ = _fit(spark, tables_dir, as_of, lookback, cfg, f"{base}/fit", discovered)
     train.save_models(fits, cfg, models_path or f"{base}/models")
     result = train.outcomes_report(outcomes, fits)
     result.write.mode("errorifexists").parquet(f"{base}/outcome_table")

@@ -123,3 +123,13 @@ def test_channels_without_values_give_null_metrics(spark):
     got = {r["channel"]: r["mae"] for r in evaluate.backtest_context_mean(df, AS_OF).collect()}
     assert got["accX"] is None and got["current"] is not None and set(got) == set(CHANNELS)
     assert not any(isinstance(v, float) and math.isnan(v) for v in got.values())
+
+
+def test_numbering_keeps_a_busy_machine_spread_over_partitions(spark):
+    # Made-up skew: one machine holds a third of the rows.
+    rows = series_rows("hot", 1500) + [r for k in range(30) for r in series_rows(f"m{k}", 100, start_seq=10_000 + 200 * k)]
+    df = readings(spark, rows)
+    numbered = series.number_rows(series.series(df, AS_OF), partitions=12)
+    hot = numbered.where(F.col("workspace_id") == "hot")
+    assert hot.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(r[0] for r in hot.select("pos").collect()) == list(range(1, 1501))
