@@ -275,6 +275,10 @@ def ingest_arrival_time(spark, tables_dir):
     return messages.decode_readings(_messages(spark, tables_dir), time_mode="arrival")
 
 
+def late_arrivals(spark, tables_dir, delay_s: float = 60.0):
+    return messages.late_arrivals(_messages(spark, tables_dir), delay_s)
+
+
 # --- artifact store ---------------------------------------------------------------------
 
 def _files(spark, tables_dir):
