@@ -1,7 +1,8 @@
-"""Plan shapes: pushed filters, partial top-N, no Python in baseline paths."""
+"""Plan shapes: pushed filters, partial top-N, no Python in baseline paths, one JSON parse."""
 
 from builders import AS_OF, MODELS_DDL, model, readings, series_rows
 from fleetcast.operators import forecast, series
+from fleetcast.sources import messages
 
 
 def _plan(df):
@@ -27,3 +28,11 @@ def test_baseline_forecasts_stay_in_the_jvm(spark):
     plan = _plan(out)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert out.count() == 60
+
+
+def test_message_json_is_parsed_once(spark):
+    # A made-up payload; only the plan is inspected.
+    msgs = spark.createDataFrame([(1, "plant/telemetry", None, '{"workspace_id": "m", "current": 1}')],
+                                 messages.MESSAGES_DDL)
+    plan = _plan(messages.decode_readings(msgs))
+    assert plan.count("parseJson") == 1
