@@ -20,16 +20,17 @@ TILE_ROWS = 4000
 GROUP_ROWS = 8000
 
 
-def deal_tiles(rows: DataFrame, bucket: str, key: str, total: int, tables: WorkTables) -> DataFrame:
+def deal_tiles(rows: DataFrame, bucket: str, key: str, total: int, tables: WorkTables,
+               tile_rows: int = TILE_ROWS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Rows with ``tile`` (a 64-bit name), ``chunk``, ``mixed`` and ``cell``.
 
     Rows of one tile share a cell, the unit to group by. In a tile that is ``mixed``,
     only rows of different chunks are to be compared; other tiles hold one chunk.
     ``key`` spreads the rows of a bucket over its chunks.
     """
-    large = tables.put(rows.groupBy(F.col(bucket).alias("large_bucket")).count().where(F.col("count") > TILE_ROWS)
-                       .select("large_bucket", F.ceil(F.col("count") / TILE_ROWS).cast("int").alias("chunks")))
-    cells = max(1, total // GROUP_ROWS)
+    large = tables.put(rows.groupBy(F.col(bucket).alias("large_bucket")).count().where(F.col("count") > tile_rows)
+                       .select("large_bucket", F.ceil(F.col("count") / tile_rows).cast("int").alias("chunks")))
+    cells = max(1, total // group_rows)
     chunks = F.coalesce("chunks", F.lit(1))
     return (rows.join(large, F.col(bucket) == F.col("large_bucket"), "left")
             .withColumn("chunk", F.pmod(F.xxhash64(key, F.lit("chunk")), chunks).cast("int"))
