@@ -27,6 +27,7 @@ from fleetcast.functions.scaling import clip_unit, minmax, scaler_columns, unsca
 from fleetcast.operators import patch_linear
 from fleetcast.operators.registry import newest_models, usable_reason
 from fleetcast.operators.series import newest_rows, recent_rows
+from fleetcast.sources.store import read_part, write_part
 from fleetcast.schema import (BASELINE_BACKENDS, CHANNELS, DEFAULT_AS_OF, KEY, SEQ, SERVE_LOOKBACK,
                               TIME, TRAINED_BACKEND)
 
@@ -191,22 +192,8 @@ def forecast_fleet(readings: DataFrame, models: DataFrame, as_of: datetime = DEF
     return explode_forecast(pred, F.lit(as_of).cast("timestamp"))
 
 
-def append_forecasts(forecasts: DataFrame, path: str) -> None:
-    """Append one cycle's forecasts; a cycle that is already stored is not written again.
-
-    The table is partitioned by the issue time (``cycle``), so re-running a
-    cycle adds no copies and earlier cycles are never replaced.
-    """
-    from fleetcast.streaming.state import path_exists
-
-    spark = forecasts.sparkSession
-    tagged = forecasts.withColumn("cycle", F.date_format("issued_at", "yyyyMMdd'T'HHmmss.SSSSSS"))
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select("cycle").distinct()
-        tagged = tagged.join(stored, "cycle", "left_anti")
-    tagged.write.mode("append").partitionBy("cycle").parquet(path)
-
-
-def read_forecasts(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("cycle")
-
+def store_forecasts(forecasts: DataFrame, path: str, as_of: datetime) -> DataFrame:
+    """Store one serving cycle and return it as read back; running a cycle again replaces its result."""
+    cycle = as_of.strftime("%Y%m%dT%H%M%S.%f")
+    write_part(forecasts, path, cycle)
+    return read_part(forecasts.sparkSession, path, cycle, forecasts.schema)

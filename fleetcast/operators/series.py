@@ -143,7 +143,9 @@ def chunked(numbered: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     return (numbered.withColumn("_t", F.explode(targets))
             .withColumn("chunk", F.col("_t.chunk"))
             .withColumn("own", F.col("_t.own"))
-            .drop("_t"))
+            .drop("_t")
+            # Rows may come in by machine; by chunk, a busy machine's windows run in many tasks.
+            .repartition(KEY, "chunk"))
 
 
 def prefix_offsets(per_chunk: DataFrame, value: str, out: str = "offset") -> DataFrame:

@@ -318,9 +318,9 @@ def train_per_workspace(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_L
     """Fit and save one patch_linear model per eligible machine; one summary row per machine."""
     cfg, base, _, fits, _ = _fit(spark, tables_dir, as_of, lookback, config, work_path)
     target = models_path or f"{base}/models"
-    saved = train.save_models(fits, cfg, target)
-    stored = spark.read.parquet(target).join(saved.select(KEY, "trained_rows"), [KEY, "trained_rows"], "left_semi")
-    return fits.join(stored.select(KEY, "version"), KEY, "left").select(
+    version = train.save_models(fits, cfg, target)
+    saved = spark.read.parquet(target).where(F.col("version") == version).select(KEY, "version").distinct()
+    return fits.join(saved, KEY, "left").select(
         KEY, "version", F.col("n_train").cast("bigint").alias("train_sequences"),
         (F.col("m") - F.col("n_train")).cast("bigint").alias("val_sequences"),
         F.col("best_val").alias("best_val_loss"))
@@ -359,12 +359,10 @@ def training_summary(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOK
 
 def forecast_fleet(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=SERVE_LOOKBACK,
                    forecasts_path: str | None = None):
-    """One serving cycle: forecast all served machines, append to the forecast table, return the cycle."""
+    """One serving cycle: forecast all served machines, store the cycle, return it as stored."""
     out = forecast.forecast_fleet(_readings(spark, tables_dir), _models(spark, tables_dir), as_of, lookback)
     path = forecasts_path or stable_work_path(spark, "forecasts", tables_dir)
-    forecast.append_forecasts(out, path)
-    stored = forecast.read_forecasts(spark, path)
-    return stored.where(F.col("issued_at") == F.lit(as_of)).select(*out.columns)
+    return forecast.store_forecasts(out, path, as_of)
 
 
 AVAILABLE_NOW = {"availableNow": True}

@@ -10,6 +10,7 @@ local folder, which is only suitable for single-machine runs and tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -21,6 +22,10 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Newest-n rankings cut each machine's rows before the shuffle up to this n.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # A repeated key in a JSON message is still valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -80,13 +85,15 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
     Uses the session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set, as in local tests, a new local folder
-    is created and registered as the checkpoint folder.
+    folder). When neither is set, a local session gets a new local folder; on a
+    cluster that is an error, as executors would not see each other's files.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="fleetcast-")
         spark.sparkContext.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)
@@ -112,12 +119,3 @@ def stable_work_path(spark: SparkSession, name: str, *parts: str) -> str:
 
     digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
     return f"{work_dir(spark).rstrip('/')}/{name}-{digest}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be joined safely."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path) if path else path

@@ -1,54 +1,55 @@
-"""Writing readings as a date-partitioned table.
+"""Stored results that are written more than once, such as a batch of readings or a serving cycle.
 
-Each write is one batch: rows are appended under ``date=<UTC day>/batch=<id>``.
-A batch that is already stored is not written again, so re-running the
-same batch never duplicates rows and nothing stored is ever replaced.
-Scans of the table prune whole days through the ``date`` column.
+Every write of a named part goes to a folder of its own, and readers take the newest
+complete one. Writing the same part again therefore replaces what readers see, also when
+the new result is smaller or empty; no stored file is changed or deleted, and a write that
+broke off is never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.schema import TIME
 
-BATCH_PATTERN = "^[A-Za-z0-9_.-]+$"
-
-
-def with_date(readings: DataFrame) -> DataFrame:
-    """Add ``date``, the UTC calendar day of ``ts``."""
-    micros = F.unix_micros(F.col(TIME))
-    return readings.withColumn("date", F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")))
-
+PART_PATTERN = "^[A-Za-z0-9_.-]+$"
 
-def write_readings(readings: DataFrame, path: str, batch_id: str) -> DataFrame:
-    """Store one batch of readings and return that batch as read back from the table."""
-    import re
 
-    if not re.match(BATCH_PATTERN, batch_id):
-        raise ValueError("batch_id must be a plain name")
-    spark = readings.sparkSession
-    if not batch_stored(spark, path, batch_id):
-        out = with_date(readings).withColumn("batch", F.lit(batch_id))
-        out.write.mode("append").partitionBy("date", "batch").parquet(path)
-    return read_batch(spark, path, batch_id, readings.columns)
+def write_part(df: DataFrame, path: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as the newest version of part ``name`` of the table at ``path``."""
+    if not re.match(PART_PATTERN, name):
+        raise ValueError("a part needs a plain name")
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{name}/{version}")
 
 
-def batch_stored(spark, path: str, batch_id: str) -> bool:
-    """True when the table at ``path`` already holds rows of ``batch_id``."""
-    from fleetcast.streaming.state import path_exists
+def read_part(spark: SparkSession, path: str, name: str, schema) -> DataFrame:
+    """The newest complete version of a part; no rows if it was never written."""
+    from fleetcast.streaming.state import subfolders
 
-    if not path_exists(spark, path):
-        return False
-    return read_store(spark, path).where(F.col("batch") == F.lit(batch_id)).limit(1).count() > 0
+    complete = [v for v in subfolders(spark, f"{path}/{name}") if subfolders(spark, v, "_SUCCESS")]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(max(complete))
 
 
-def read_store(spark, path: str) -> DataFrame:
-    """The whole stored table, with ``date`` and ``batch`` partition columns."""
-    return spark.read.parquet(path)
+def with_date(readings: DataFrame) -> DataFrame:
+    """Add ``date``, the UTC calendar day of ``ts``."""
+    micros = F.unix_micros(F.col(TIME))
+    return readings.withColumn("date", F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")))
 
 
-def read_batch(spark, path: str, batch_id: str, columns) -> DataFrame:
-    stored = read_store(spark, path).where(F.col("batch") == F.lit(batch_id))
-    return stored.select(*columns, F.col("date").cast("date"))
+def write_readings(readings: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """Store one batch of readings by UTC day and return it as read back from the table.
+
+    Scans of the batch prune whole days through ``date``. Rows are spread within a day
+    first, so a day is a few files and not one per task.
+    """
+    dated = with_date(readings)
+    write_part(dated.hint("rebalance", F.col("date")), path, batch_id, ("date",))
+    return read_part(readings.sparkSession, path, batch_id, dated.schema)

@@ -27,7 +27,7 @@ from fleetcast.functions.scaling import scaler_columns
 from fleetcast.operators.forecast import explode_forecast, forecast_matrix, gather_context, max_model_length
 from fleetcast.operators.registry import newest_models, usable_reason
 from fleetcast.operators.series import newest_rows, valid_key
-from fleetcast.schema import CHANNELS, KEY, SEQ, SERVE_LOOKBACK, TIME
+from fleetcast.schema import CHANNELS, FORECASTS_DDL, KEY, SEQ, SERVE_LOOKBACK, TIME
 from fleetcast.streaming.state import MergeState, path_exists
 
 STATE_COLUMNS = [KEY, "sensor_type", TIME, SEQ, *CHANNELS]
@@ -87,10 +87,9 @@ def start_forecast_stream(readings_stream: DataFrame, models_path: str, output_p
 
 def last_forecasts(spark: SparkSession, output_path: str) -> DataFrame:
     """Each machine's forecast from the latest batch that forecast it."""
+    ddl = f"{FORECASTS_DDL}, model_version timestamp, backend string, batch_id int"
     if not path_exists(spark, output_path):
-        return spark.createDataFrame([], "workspace_id string, issued_at timestamp, step int, channel string, "
-                                         "yhat_scaled double, yhat double, model_version timestamp, "
-                                         "backend string, batch_id int")
-    out = spark.read.parquet(output_path)
+        return spark.createDataFrame([], ddl)
+    out = spark.read.schema(ddl).parquet(output_path)
     last = out.groupBy(KEY).agg(F.max("batch_id").alias("batch_id"))
     return out.join(last, [KEY, "batch_id"], "left_semi")

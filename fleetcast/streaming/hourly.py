@@ -150,16 +150,15 @@ def start_hourly_means(readings_stream: DataFrame, root: str, checkpoint: str,
 def hourly_result(spark: SparkSession, root: str, flush: bool = True) -> DataFrame:
     """Closed hours, plus the still-open hours when ``flush`` is set (end of input)."""
     parts = []
+    ddl = ", ".join([f"{KEY} string", "hour timestamp", *[f"{c}_mean double" for c in CHANNELS], "num_points_used bigint"])
     if path_exists(spark, f"{root}/closed"):
-        parts.append(spark.read.parquet(f"{root}/closed").drop("batch_id"))
+        parts.append(spark.read.schema(ddl).parquet(f"{root}/closed").drop("batch_id"))
     if flush:
         open_now = VersionedState(spark, f"{root}/open").latest()
         if open_now is not None:
             parts.append(finalize(open_now))
     if not parts:
-        return spark.createDataFrame([], ", ".join([f"{KEY} string", "hour timestamp",
-                                                    *[f"{c}_mean double" for c in CHANNELS],
-                                                    "num_points_used bigint"]))
+        return spark.createDataFrame([], ddl)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -27,6 +27,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str, name: str | None = None) -> list[str]:
+    """Paths of the entries of a folder, or only of the one called ``name``; none if it does not exist."""
+    p, fs = _fs_path(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return [f.getPath().toString() for f in found if name is None or f.getPath().getName() == name]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -63,8 +63,8 @@ def test_fleet_training_is_deterministic_and_isolated(spark, scratch):
         assert bests == sorted(bests, reverse=True) and bests[-1] == best[0][ws]
     base = {r["workspace_id"]: r["base_val"] for r in runs[0][1].collect()}
     assert all(best[0][w] <= 1.1 * base[w] for w in best[0])
-    saved = train.save_models(runs[0][1], cfg, f"{scratch}/models")
+    version = train.save_models(runs[0][1], cfg, f"{scratch}/models")
     stored = spark.read.parquet(f"{scratch}/models")
     assert stored.count() == 2 and stored.where(F.col("backend") == "patch_linear").count() == 2
     assert all(patch_linear.decode(bytes(r["weights"])) is not None for r in stored.collect())
-    assert saved.count() == 2
+    assert stored.where(F.col("version") == version).count() == 2
