@@ -182,8 +182,11 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 
 def score_texts(docs: DataFrame, model: tuple[set[str], np.ndarray], text: str = "text",
-                score: str = "score") -> DataFrame:
-    """``docs`` with the probability that each whole text is toxic. Null counts as empty text."""
+                score: str = "score", clauses: str = "clauses") -> DataFrame:
+    """``docs`` with the probability that each whole text is toxic, and how many of its words matched as abuse.
+
+    Null counts as empty text, which matches nothing.
+    """
     prepare(docs.sparkSession)
 
     def make():
@@ -191,17 +194,22 @@ def score_texts(docs: DataFrame, model: tuple[set[str], np.ndarray], text: str =
 
         def work(column: pa.Array) -> list[pa.Array]:
             counts = np.array([grammar.count(x.decode()) for x in raw_texts(column)], float).reshape(-1, len(KINDS))
-            return [pa.array(1 / (1 + np.exp(-(np.log1p(counts) @ weights[:-1] + weights[-1]))))]
+            return [pa.array(1 / (1 + np.exp(-(np.log1p(counts) @ weights[:-1] + weights[-1])))),
+                    pa.array(counts.sum(axis=1).astype(np.int64))]
 
         return work
 
-    return add_columns(docs, text, f"`{score}` double", make)
+    return add_columns(docs, text, f"`{score}` double, `{clauses}` long", make)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows whose text scores at or above ``threshold``; columns stay the same."""
-    name = free_name(docs.columns, "toxicity")
-    return score_texts(docs, learn(docs, labels), score=name).where(F.col(name) < threshold).drop(name)
+    """``docs`` without the rows whose text scores at or above ``threshold``; columns stay the same.
+
+    A text that matches no abuse stays, however common toxic labels are.
+    """
+    name, clauses = free_name(docs.columns, "toxicity"), free_name(docs.columns, "abusive_clauses")
+    scored = score_texts(docs, learn(docs, labels), score=name, clauses=clauses)
+    return scored.where((F.col(name) < threshold) | (F.col(clauses) == 0)).drop(name, clauses)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
