@@ -6,12 +6,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.llm.common import WorkTables
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str,
                     per_class: int) -> DataFrame:
     """About ``per_class`` labelled texts of each class, chosen by a hash of their key.
 
     Repeated label rows count once. Rows whose labels contradict each other are left out.
+    The chosen keys are written first: their number is bounded, so Spark sees a small table
+    and sends it to the texts instead of shuffling all texts.
     """
     clear = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
              .groupBy(F.col(key).alias("key")).agg(F.min(label).alias("label"), F.max(label).alias("most"))
@@ -20,7 +24,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, te
     if not sizes:
         return docs.select(F.col(text).alias("text"), F.lit(0).alias("label")).limit(0)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_class / n))])
-    chosen = clear.where(F.pmod(F.xxhash64(F.col("key"), F.lit("fit")), F.lit(1_000_000)) / 1e6 < share[F.col("label")])
+    draw = F.pmod(F.xxhash64(F.col("key"), F.lit("fit")), F.lit(1_000_000)) / 1e6
+    chosen = WorkTables(docs.sparkSession, "labelled").put(clear.where(draw < share[F.col("label")]).coalesce(1))
     return (docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
             .join(chosen, "key").select("text", "label"))
 

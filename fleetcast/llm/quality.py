@@ -126,8 +126,10 @@ def rate_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     kept = keep or docs.columns
     own, name = free_name(docs.columns, "own_quality"), free_name(docs.columns, quality)
     scored = own_evidence(docs.select(*dict.fromkeys([*kept, host, path, text])), learn(docs, labels, key, text), text, own)
-    scored = tables.put(scored.select(*dict.fromkeys([*kept, host, path]), own))
-    sites = site_rates(scored, host, path, own, tables)
+    # Texts are read twice rather than written again: their evidence is cheap to compute.
+    slim = tables.put(scored.select(*dict.fromkeys([*(c for c in kept if c != text), host, path]), own))
+    sites = site_rates(slim, host, path, own, tables)
+    scored = scored if text in kept else slim
     site_host, site_path = free_name(docs.columns, "site_host"), free_name(docs.columns, "site_path")
     sites = sites.withColumnsRenamed({"host": site_host, "path": site_path,
                                       "site_rate": (rate := free_name(docs.columns, "site_rate")),

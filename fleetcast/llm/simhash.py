@@ -148,8 +148,10 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", size: int = SHINGLE_WO
     row, name = free_name(docs.columns, "row_number"), free_name(docs.columns, "fingerprint")
     numbered = tables.put(add_fingerprints(docs.withColumn(row, F.monotonically_increasing_id()), text, name, size))
     found = link_fingerprints(numbered.select(row, name), row, name, radius, tables)
-    chosen = tables.put(found.select(F.col("component_id").alias(free_name(docs.columns, "chosen_row"))).distinct())
-    return numbered.join(chosen, numbered[row] == chosen[chosen.columns[0]], "left_semi").select(*docs.columns)
+    spare = free_name(docs.columns, "spare_row")
+    slim = numbered.select(F.col(row).alias(spare), F.col(name).alias("own_fp"))
+    spares = tables.put(slim.join(found, F.col("own_fp") == F.col("fp")).where(F.col(spare) != F.col("component_id")).select(spare))
+    return numbered.join(spares, F.col(row) == F.col(spare), "left_anti").select(*docs.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
