@@ -65,7 +65,7 @@ ANCHORS = [b"licen", b"permission", b"redistribution", b"copyright", b"provided"
            b"applicable law", b"endorse"]
 
 #: A sentence ends at a full stop before white space, or at an empty line.
-SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|\n(?!\s*\n))+")
+SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|\n(?![^\S\n]*\n))+")
 
 
 def normalise(sentence: str) -> str:
