@@ -66,16 +66,19 @@ def backtest_pairs(readings: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                                            F.col("x").alias("actual"))
 
 
-def error_metrics(pairs: DataFrame, keys=(KEY, "channel")) -> DataFrame:
-    """MAE, RMSE and MAPE per key over the non-missing (predicted, actual) pairs."""
+def error_columns() -> list[Column]:
+    """Aggregates ``mae``, ``rmse`` and ``mape`` over the non-missing (predicted, actual) pairs."""
     p, a = present(F.col("predicted")), present(F.col("actual"))
     ok = p.isNotNull() & a.isNotNull()
     err = F.when(ok, p - a)
     ape = F.when(ok, F.abs((a - p) / (a + F.lit(MAPE_EPSILON))))
-    return pairs.groupBy(*keys).agg(
-        F.avg(F.abs(err)).alias("mae"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.avg(ape) * F.lit(100.0)).alias("mape"))
+    return [F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+            (F.avg(ape) * F.lit(100.0)).alias("mape")]
+
+
+def error_metrics(pairs: DataFrame, keys=(KEY, "channel")) -> DataFrame:
+    """MAE, RMSE and MAPE per key."""
+    return pairs.groupBy(*keys).agg(*error_columns())
 
 
 def backtest_context_mean(readings: DataFrame, as_of: datetime = DEFAULT_AS_OF,
@@ -190,6 +193,20 @@ def validate_fleet(readings: DataFrame, models: DataFrame, as_of: datetime = DEF
     return error_metrics(validate_fleet_pairs(readings, models, as_of))
 
 
+def validation_details(readings: DataFrame, models: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each model's predictions beside the actual values, per machine and channel, with errors.
+
+    ``overall_accuracy`` is the machine's: 100 less the mean of its channels' percentage errors.
+    """
+    pairs = F.array_sort(F.collect_list(F.struct("step", "predicted", "actual")))
+    per = validate_fleet_pairs(readings, models, as_of).groupBy(KEY, "channel", "backend").agg(
+        pairs.alias("_pairs"), *error_columns())
+    mape = F.avg("mape").over(Window.partitionBy(KEY))
+    return per.select(KEY, "channel", "backend", F.col("_pairs.predicted").alias("predictions"),
+                      F.col("_pairs.actual").alias("actuals"), "mae", "rmse", "mape",
+                      F.when(mape.isNotNull(), F.greatest(F.lit(0.0), 100 - mape)).alias("overall_accuracy"))
+
+
 def fleet_validation_report(readings: DataFrame, models: DataFrame,
                             as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per machine: backend, version, window, mean errors, accuracy and grade."""

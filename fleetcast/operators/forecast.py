@@ -99,6 +99,12 @@ def _channel_values(context: Column, j: int) -> Column:
     return F.filter(F.transform(context, lambda r: r[j]), lambda x: x.isNotNull() & ~F.isnan(x))
 
 
+def channel_mean(context: Column, j: int) -> Column:
+    """Mean of channel ``j`` over its non-missing context values; null without any."""
+    values = _channel_values(context, j)
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.size(values))
+
+
 def baseline_matrix(context: Column, backend: Column, horizon: Column, length: Column) -> Column:
     """``H x 6`` forecast of a baseline backend from a context array.
 
@@ -109,11 +115,9 @@ def baseline_matrix(context: Column, backend: Column, horizon: Column, length: C
     per_channel = []
     for j in range(len(CHANNELS)):
         vals = _channel_values(context, j)
-        n = F.size(vals)
-        total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
-        mean = F.when(n > 0, total / n)
+        mean = channel_mean(context, j)
         first = F.get(vals, 0)
-        last = F.get(vals, n - 1)
+        last = F.get(vals, F.size(vals) - 1)
         slope = F.try_divide(last - first, (length - 1).cast("double"))
         per_channel.append((mean, last, slope))
 

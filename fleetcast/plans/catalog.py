@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import names
 from fleetcast.functions.names import display_name as display_name_expr
-from fleetcast.operators import (anomaly, evaluate, forecast, patch_linear, points, prepare, registry,
+from fleetcast.operators import (anomaly, drift, evaluate, forecast, monitor, patch_linear, points, prepare, registry,
                                  report, train)
 from fleetcast.operators import series as series_ops
 from fleetcast.sources import artifacts, messages, store
@@ -23,7 +23,7 @@ from fleetcast.streaming import hourly as stream_hourly
 from fleetcast.streaming import ingest as stream_ingest
 from fleetcast.streaming import latest as stream_latest
 from fleetcast.streaming import state as stream_state
-from fleetcast.schema import CHANNELS, DEFAULT_AS_OF, KEY, SERVE_LOOKBACK, TRAIN_LOOKBACK
+from fleetcast.schema import CHANNELS, DEFAULT_AS_OF, FORECAST_LOG_DDL, KEY, SERVE_LOOKBACK, TRAIN_LOOKBACK
 
 READINGS_COLUMNS = [KEY, "sensor_type", "ts", "seq", *CHANNELS]
 from fleetcast.session import configure, new_work_path, stable_work_path
@@ -169,6 +169,15 @@ def fleet_validation_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return evaluate.fleet_validation_report(_readings(spark, tables_dir), _models(spark, tables_dir), as_of)
 
 
+def validation_details(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return evaluate.validation_details(_readings(spark, tables_dir), _models(spark, tables_dir), as_of)
+
+
+def forecast_accuracy_drift(spark, tables_dir, window: int = 10, drop: float = 10.0):
+    return drift.forecast_accuracy_drift(read_table(configure(spark), tables_dir, "forecast_history"),
+                                         _readings(spark, tables_dir), window, drop)
+
+
 # --- forecast log reports ---------------------------------------------------------
 
 def _log(spark, tables_dir):
@@ -233,6 +242,10 @@ def anomaly_retention(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 90, lo
     return anomaly.prune_log(stored, path, as_of, days)
 
 
+def anomaly_report(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 90):
+    return anomaly.anomaly_report(read_table(configure(spark), tables_dir, "anomaly_log"), as_of, days)
+
+
 # --- points and statistics ------------------------------------------------------------
 
 def readings_to_points(spark, tables_dir):
@@ -261,6 +274,12 @@ def write_readings(spark, tables_dir, path: str | None = None, batch_id: str = "
     return store.write_readings(_readings(spark, tables_dir), target, batch_id)
 
 
+def compact_readings(spark, tables_dir, path: str | None = None):
+    """Store the readings with re-deliveries merged, partitioned by UTC date, and return them."""
+    target = path or stable_work_path(spark, "compact-readings", tables_dir)
+    return store.write_readings(store.compact(_readings(spark, tables_dir)), target, "compacted").select(*READINGS_COLUMNS)
+
+
 # --- messages -------------------------------------------------------------------------
 
 def _messages(spark, tables_dir):
@@ -365,6 +384,28 @@ def forecast_fleet(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=SERVE_LOOKBA
     return forecast.store_forecasts(out, path, as_of)
 
 
+def monitor_fleet(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=SERVE_LOOKBACK,
+                  log_path: str | None = None, anomaly_path: str | None = None):
+    """One monitoring cycle: store scored forecasts and flagged channels, and return the forecasts.
+
+    The forecasts join the log at ``log_path``, which ``monitored_log`` reads for the reports;
+    running a cycle again replaces its forecasts. Flagged channels join the anomaly log.
+    """
+    readings, models = _readings(spark, tables_dir), _models(spark, tables_dir)
+    log = log_path or stable_work_path(spark, "monitored-forecasts", tables_dir)
+    cycle = as_of.strftime("%Y%m%dT%H%M%S.%f")
+    store.write_part(monitor.monitor_cycle(readings, models, as_of, lookback), log, cycle)
+    stored = store.read_part(spark, log, cycle, FORECAST_LOG_DDL)
+    anomaly.append_anomalies(anomaly.anomaly_records(stored, readings, models),
+                             anomaly_path or stable_work_path(spark, "monitored-anomalies", tables_dir))
+    return stored
+
+
+def monitored_log(spark, log_path: str):
+    """The forecast log kept by ``monitor_fleet``, as input for every forecast and anomaly report."""
+    return store.read_parts(configure(spark), log_path, FORECAST_LOG_DDL)
+
+
 AVAILABLE_NOW = {"availableNow": True}
 
 

@@ -48,6 +48,10 @@ READINGS_DDL = (
     "workspace_id string, sensor_type string, ts timestamp, seq bigint, "
     "current double, accX double, accY double, accZ double, tempA double, tempB double"
 )
+FORECAST_LOG_DDL = (
+    "workspace_id string, issued_at timestamp, model_version timestamp, step int, channel string, "
+    "yhat_scaled double, anomaly_score double, alert string"
+)
 FORECASTS_DDL = (
     "workspace_id string, issued_at timestamp, step int, channel string, "
     "yhat_scaled double, yhat double"

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.schema import TIME
+from fleetcast.schema import CHANNELS, KEY, SEQ, TIME
 
 PART_PATTERN = "^[A-Za-z0-9_.-]+$"
 
@@ -28,14 +28,25 @@ def write_part(df: DataFrame, path: str, name: str, partition_by: tuple[str, ...
     df.write.partitionBy(*partition_by).parquet(f"{path}/{name}/{version}")
 
 
+def newest_version(spark: SparkSession, part: str) -> list[str]:
+    """Path of the newest complete version in a part's folder; empty if there is none."""
+    from fleetcast.streaming.state import subfolders
+
+    return sorted(v for v in subfolders(spark, part) if subfolders(spark, v, "_SUCCESS"))[-1:]
+
+
 def read_part(spark: SparkSession, path: str, name: str, schema) -> DataFrame:
     """The newest complete version of a part; no rows if it was never written."""
+    found = newest_version(spark, f"{path}/{name}")
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest complete version of every part of the table at ``path``."""
     from fleetcast.streaming.state import subfolders
 
-    complete = [v for v in subfolders(spark, f"{path}/{name}") if subfolders(spark, v, "_SUCCESS")]
-    if not complete:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(max(complete))
+    found = [v for part in subfolders(spark, path) for v in newest_version(spark, part)]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
 def with_date(readings: DataFrame) -> DataFrame:
@@ -53,3 +64,13 @@ def write_readings(readings: DataFrame, path: str, batch_id: str) -> DataFrame:
     dated = with_date(readings)
     write_part(dated.hint("rebalance", F.col("date")), path, batch_id, ("date",))
     return read_part(readings.sparkSession, path, batch_id, dated.schema)
+
+
+def compact(readings: DataFrame) -> DataFrame:
+    """One row per machine, sensor type and time, as if later writes had updated earlier ones.
+
+    Each channel keeps its newest value that is not null (by ``seq``), so a partial write
+    erases nothing. Null ids and types are keys of their own. Compacting twice changes nothing.
+    """
+    newest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(SEQ))).alias(c) for c in CHANNELS]
+    return readings.groupBy(KEY, "sensor_type", TIME).agg(F.max(SEQ).alias(SEQ), *newest)

@@ -1,8 +1,8 @@
 """The streaming forecaster: forecast every machine that receives new readings.
 
-State is the newest readings of each machine (at most the longest model
-context, within the serving lookback of its newest reading), kept with
-``MergeState`` since "keep the newest rows per machine" is idempotent.
+State is each machine's readings within the serving lookback of its newest
+one, so a model registered later may use a longer context. It is kept with
+``MergeState``, since trimming to the lookback is idempotent.
 Each micro-batch:
 
 1. merges its rows into the state (copies of a ``seq`` count once, late
@@ -19,37 +19,35 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.functions.scaling import scaler_columns
 from fleetcast.operators.forecast import explode_forecast, forecast_matrix, gather_context, max_model_length
 from fleetcast.operators.registry import newest_models, usable_reason
-from fleetcast.operators.series import newest_rows, valid_key
+from fleetcast.operators.series import DEDUP_KEYS, newest_rows, valid_key
 from fleetcast.schema import CHANNELS, FORECASTS_DDL, KEY, SEQ, SERVE_LOOKBACK, TIME
 from fleetcast.streaming.state import MergeState, path_exists
 
 STATE_COLUMNS = [KEY, "sensor_type", TIME, SEQ, *CHANNELS]
 
 
-def rows_state(spark: SparkSession, path: str, keep: int, schema) -> MergeState:
+def rows_state(spark: SparkSession, path: str, lookback: timedelta, schema) -> MergeState:
     def merge(df: DataFrame) -> DataFrame:
-        return newest_rows(df, max(keep, 1)).drop("rn").select(*STATE_COLUMNS)
+        newest = df.groupBy(KEY).agg(F.max(TIME).alias("_t"))
+        recent = df.join(newest, KEY).where(F.col(TIME) > F.col("_t") - F.lit(lookback))
+        return recent.dropDuplicates(DEDUP_KEYS).select(*STATE_COLUMNS)
 
     return MergeState(spark, path, merge, lambda: spark.createDataFrame([], schema))
 
 
-def forecasts_from_state(rows: DataFrame, models: DataFrame, machines: DataFrame,
-                         lookback: timedelta = SERVE_LOOKBACK) -> DataFrame:
+def forecasts_from_state(rows: DataFrame, models: DataFrame, machines: DataFrame) -> DataFrame:
     """Forecasts of ``machines`` from their state rows; context ends at each newest reading."""
     usable = newest_models(models).where(usable_reason().isNull())
     model_rows = usable.select(KEY, "version", "backend", "context_length", "prediction_length", "weights",
                                *scaler_columns("scaler"))
     rows = rows.join(machines, KEY, "left_semi")
-    newest = Window.partitionBy(KEY)
-    rows = rows.withColumn("_t", F.max(TIME).over(newest))
-    rows = rows.where(F.col(TIME) > F.col("_t") - F.lit(lookback)).drop("_t")
     ranked = newest_rows(rows, max(max_model_length(models), 1))
     counts = ranked.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows"))
     ctx_rows = ranked.join(model_rows, KEY).join(counts, KEY).where(
@@ -69,15 +67,14 @@ def start_forecast_stream(readings_stream: DataFrame, models_path: str, output_p
     """Start the forecaster over a streaming readings DataFrame."""
     spark = readings_stream.sparkSession
     schema = readings_stream.select(*STATE_COLUMNS).schema
-    keep = max(max_model_length(spark.read.parquet(models_path)), 1)
-    state = rows_state(spark, state_path, keep, schema)
+    state = rows_state(spark, state_path, lookback, schema)
     incoming = readings_stream.where(valid_key()).select(*STATE_COLUMNS)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         models = spark.read.parquet(models_path)
         rows = state.update(batch, batch_id)
         machines = batch.select(KEY).distinct()
-        out = forecasts_from_state(rows, models, machines, lookback).withColumn("batch_id", F.lit(batch_id))
+        out = forecasts_from_state(rows, models, machines).withColumn("batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(output_path))
 

@@ -3,7 +3,7 @@
 import random
 from datetime import timedelta
 
-from builders import AS_OF, LOG_DDL, readings, series_rows
+from builders import AS_OF, LOG_DDL, MODELS_DDL, model, readings, series_rows
 from fleetcast.operators.report import latest_forecast
 from fleetcast.streaming import hourly, ingest, latest, state
 
@@ -88,3 +88,26 @@ def test_watermarked_hourly_stream_matches_batch_without_late_rows(spark, scratc
     # Append mode withholds the hours the final watermark has not passed yet.
     joined = want.join(got.select("workspace_id", "hour", "num_points_used"), ["workspace_id", "hour", "num_points_used"])
     assert got.count() == joined.count() and 0 < got.count() <= want.count()
+
+
+def test_a_running_forecaster_uses_a_later_model_with_a_longer_context(spark, scratch):
+    from fleetcast.operators.forecast import forecast_fleet
+    from fleetcast.streaming.forecast import last_forecasts, start_forecast_stream
+
+    df = readings(spark, series_rows("m", 42, value=lambda i: i / 42))
+    registry, src = f"{scratch}/models", f"{scratch}/readings"
+
+    def feed(rows):
+        _append(rows, src)
+        stream = spark.readStream.schema(df.schema).parquet(src)
+        ingest.run_until_done([start_forecast_stream(stream, registry, f"{scratch}/out", f"{scratch}/state",
+                                                     f"{scratch}/ck", trigger=ONCE)])
+        return last_forecasts(spark, f"{scratch}/out")
+
+    for days, length, part in ((2, 5, "seq < 41"), (1, 20, "seq >= 41")):
+        version = AS_OF - timedelta(days=days)
+        _append(spark.createDataFrame([model("m", version, C=length, H=3)], MODELS_DDL), registry)
+        got = feed(df.where(part))
+    want = forecast_fleet(df, spark.read.parquet(registry), AS_OF)
+    cells = lambda rows: sorted((r["step"], r["channel"], round(r["yhat"], 9)) for r in rows.collect())
+    assert cells(got) == cells(want) and len(cells(got)) == 18
