@@ -12,10 +12,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.functions.scaling import present, scaler_columns
+from fleetcast.functions.scaling import present
 from fleetcast.operators.forecast import forecast_matrix, max_model_length, scaled_row
 from fleetcast.operators.prepare import channel_stats, impute, scale_with_bounds
-from fleetcast.operators.registry import newest_models, usable_reason
+from fleetcast.operators.registry import SERVING_COLUMNS, serving_models
 from fleetcast.operators.series import newest_rows, recent_rows, series
 from fleetcast.schema import (CHANNELS, CONTEXT_LENGTH, DEFAULT_AS_OF, KEY, MAPE_EPSILON,
                               PREDICTION_LENGTH, SEQ, TIME, TRAIN_LOOKBACK, VALIDATION_MIN_ROWS,
@@ -149,20 +149,15 @@ def validation_contexts(readings: DataFrame, models: DataFrame, as_of: datetime
     widest = max(windows_minutes)
     chosen = adaptive_lookback(readings, as_of, windows_minutes, min_rows).where(
         F.col("lookback_minutes").isNotNull())
-    newest = newest_models(models).where(usable_reason().isNull())
-    model_rows = newest.select(KEY, "version", "backend", "context_length", "prediction_length",
-                               "weights", *scaler_columns("scaler"))
-    model_rows = model_rows.join(chosen.select(KEY, "lookback_minutes", F.col("rows").alias("_rows")), KEY)
-    model_rows = model_rows.where(F.col("_rows") >= F.col("context_length") + F.col("prediction_length"))
+    model_rows = serving_models(models).join(chosen.withColumnRenamed("rows", "_rows"), KEY)
+    length = F.col("context_length") + F.col("prediction_length")
+    model_rows = model_rows.where(F.col("_rows") >= length)
+    # The chosen window holds C + H rows, so the newest C + H of the widest window are all in it.
     limit = max_model_length(models, "context_length", "prediction_length")
-    s = recent_rows(readings, as_of, timedelta(minutes=widest))
-    s = s.join(model_rows.select(KEY, "lookback_minutes"), KEY).where(
-        F.col(TIME) >= F.lit(as_of) - F.make_dt_interval(mins=F.col("lookback_minutes")))
-    top = newest_rows(s.drop("lookback_minutes"), max(limit, 1))
-    rows = top.join(model_rows, KEY).where(F.col("rn") <= F.col("context_length") + F.col("prediction_length"))
+    top = newest_rows(recent_rows(readings, as_of, timedelta(minutes=widest)), max(limit, 1))
+    rows = top.join(model_rows, KEY).where(F.col("rn") <= length)
     item = F.struct(F.col("rn").alias("rn"), scaled_row().alias("x"))
-    model_cols = ["version", "backend", "context_length", "prediction_length", "weights",
-                  "lookback_minutes", *[f"{b}_{c}" for c in CHANNELS for b in ("lo", "hi")]]
+    model_cols = [*SERVING_COLUMNS, "lookback_minutes"]
     grouped = rows.groupBy(KEY, *model_cols).agg(F.sort_array(F.collect_list(item), asc=False).alias("_items"))
     ordered = F.transform("_items", lambda r: r["x"])             # oldest first
     return grouped.select(
@@ -174,7 +169,7 @@ def validation_contexts(readings: DataFrame, models: DataFrame, as_of: datetime
 def validate_fleet_pairs(readings: DataFrame, models: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Predicted and actual per machine, step and channel, from each machine's own backend."""
     ctx = validation_contexts(readings, models, as_of)
-    pred = forecast_matrix(ctx)
+    pred = forecast_matrix(ctx, models)
     steps = pred.select(KEY, "version", "backend", "lookback_minutes",
                         F.posexplode(F.arrays_zip(F.col("pred").alias("p"), F.col("actual").alias("a")))
                         .alias("_s", "_pa"))

@@ -7,7 +7,7 @@ machine (oldest first). Forecasts are an ``H x 6`` matrix per machine:
 
 * ``context_mean``, ``last_value`` and ``drift`` are array expressions
   evaluated in the JVM;
-* ``patch_linear`` runs a vectorised pandas UDF on only those machines.
+* ``patch_linear`` runs a vectorised pandas UDF, which gets data of only those machines.
 
 All machines share one plan and one pass; a machine whose model cannot be
 used produces no rows and never affects the others.
@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions.scaling import clip_unit, minmax, scaler_columns, unscale
+from fleetcast.functions.scaling import clip_unit, minmax, unscale
 from fleetcast.operators import patch_linear
-from fleetcast.operators.registry import newest_models, usable_reason
+from fleetcast.operators.registry import SERVING_COLUMNS, serving_models, trained_weights
 from fleetcast.operators.series import newest_rows, recent_rows
 from fleetcast.sources.store import read_part, write_part
 from fleetcast.schema import (BASELINE_BACKENDS, CHANNELS, DEFAULT_AS_OF, KEY, SEQ, SERVE_LOOKBACK,
@@ -71,11 +71,11 @@ def scaled_row(clip: bool = True) -> Column:
     return F.array(*vals)
 
 
-def gather_context(rows: DataFrame, model_cols: list[str]) -> DataFrame:
-    """One row per machine: ``context`` (oldest first) and ``end_ts``."""
+def gather_context(rows: DataFrame) -> DataFrame:
+    """One row per machine: its model columns, ``context`` (oldest first) and ``end_ts``."""
     item = F.struct(F.col(TIME).alias("t"), F.col(SEQ).alias("s"), scaled_row().alias("x"))
-    grouped = rows.groupBy(KEY, *model_cols).agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    return grouped.select(KEY, *model_cols,
+    grouped = rows.groupBy(KEY, *SERVING_COLUMNS).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    return grouped.select(KEY, *SERVING_COLUMNS,
                           F.element_at("_items", -1)["t"].alias("end_ts"),
                           F.transform("_items", lambda r: r["x"]).alias("context"))
 
@@ -83,15 +83,9 @@ def gather_context(rows: DataFrame, model_cols: list[str]) -> DataFrame:
 def latest_context(readings: DataFrame, models: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                    lookback: timedelta = SERVE_LOOKBACK, usable_only: bool = False) -> DataFrame:
     """Each served machine's newest context window with its model columns."""
-    newest = newest_models(models)
-    if usable_only:
-        newest = newest.where(usable_reason().isNull())
-    model_rows = newest.select(KEY, "version", "backend", "context_length", "prediction_length",
-                               "weights", *scaler_columns("scaler"))
-    rows = context_rows(recent_rows(readings, as_of, lookback), model_rows, max_model_length(models))
-    model_cols = ["version", "backend", "context_length", "prediction_length", "weights",
-                  *[f"{b}_{c}" for c in CHANNELS for b in ("lo", "hi")]]
-    return gather_context(rows, model_cols)
+    rows = context_rows(recent_rows(readings, as_of, lookback), serving_models(models, usable_only),
+                        max_model_length(models))
+    return gather_context(rows)
 
 
 def _channel_values(context: Column, j: int) -> Column:
@@ -134,10 +128,13 @@ def baseline_matrix(context: Column, backend: Column, horizon: Column, length: C
 
 @F.pandas_udf(MATRIX)
 def patch_linear_matrix(context: pd.Series, weights: pd.Series, horizon: pd.Series) -> pd.Series:
-    """``H x 6`` forecasts of ``patch_linear`` models, one Arrow batch at a time."""
+    """``H x 6`` forecasts of ``patch_linear`` models, one Arrow batch at a time; null without a context."""
     out = []
     cache: dict[bytes, object] = {}
     for ctx, blob, h in zip(context, weights, horizon):
+        if ctx is None:
+            out.append(None)
+            continue
         key = bytes(blob) if blob is not None else b""
         if key not in cache:
             cache[key] = patch_linear.decode(key if blob is not None else None)
@@ -147,23 +144,30 @@ def patch_linear_matrix(context: pd.Series, weights: pd.Series, horizon: pd.Seri
     return pd.Series(out)
 
 
-def forecast_matrix(ctx: DataFrame, backend: Column | None = None) -> DataFrame:
-    """Add ``pred`` (``H x 6``) for each context row.
+def baseline_forecast(ctx: DataFrame, backend: Column) -> DataFrame:
+    """Add ``pred`` (``H x 6``), the forecast of a baseline ``backend``, to each context row."""
+    return ctx.withColumn("pred", baseline_matrix(F.col("context"), backend, F.col("prediction_length"),
+                                                  F.col("context_length")))
 
-    Baselines stay in the JVM; only ``patch_linear`` rows reach Python.
+
+def forecast_matrix(ctx: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``pred`` (``H x 6``) from each machine's own backend to its context row.
+
+    The contexts are built once for all backends. Weights join the finished contexts, one
+    copy per trained machine, and the other machines send only nulls to Python.
     """
-    b = backend if backend is not None else F.col("backend")
-    with_b = ctx.withColumn("_backend", b)
-    base = with_b.where(F.col("_backend").isin(*BASELINE_BACKENDS)).withColumn(
-        "pred", baseline_matrix(F.col("context"), F.col("_backend"), F.col("prediction_length"),
-                                F.col("context_length")))
-    trained = with_b.where(F.col("_backend") == F.lit(TRAINED_BACKEND)).withColumn(
-        "pred", patch_linear_matrix(F.col("context"), F.col("weights"), F.col("prediction_length")))
-    return base.unionByName(trained).drop("_backend")
-
-
-def explode_forecast(pred: DataFrame, issued_at: Column) -> DataFrame:
-    """One row per machine, step and channel with scaled and unscaled values."""
+    trained = F.col("backend") == F.lit(TRAINED_BACKEND)
+    known = ctx.where(F.col("backend").isin(*BASELINE_BACKENDS, TRAINED_BACKEND))
+    both = (baseline_forecast(known, F.when(~trained, F.col("backend"))).withColumnRenamed("pred", "_baseline")
+            .join(trained_weights(models), KEY, "left")
+            .withColumn("_trained", patch_linear_matrix(F.when(trained, F.col("context")), F.col("weights"),
+                                                        F.col("prediction_length"))))
+    return both.withColumn("pred", F.when(trained, F.col("_trained")).otherwise(F.col("_baseline"))).drop(
+        "_baseline", "_trained", "weights")
+
+
+def explode_forecast(pred: DataFrame, issued_at: Column, *extra: Column) -> DataFrame:
+    """One row per machine, step and channel with scaled and unscaled values, and ``extra`` columns."""
     steps = pred.select("*", F.posexplode("pred").alias("_s", "_row"))
     cells = steps.select(
         "*", F.posexplode(F.arrays_zip(
@@ -175,7 +179,7 @@ def explode_forecast(pred: DataFrame, issued_at: Column) -> DataFrame:
     return cells.select(
         KEY, issued_at.alias("issued_at"), (F.col("_s") + 1).cast("int").alias("step"),
         F.col("_cell.channel").alias("channel"), y.alias("yhat_scaled"),
-        unscale(y, F.col("_cell.lo"), F.col("_cell.hi")).alias("yhat"))
+        unscale(y, F.col("_cell.lo"), F.col("_cell.hi")).alias("yhat"), *extra)
 
 
 def forecast_baselines(readings: DataFrame, models: DataFrame, as_of: datetime = DEFAULT_AS_OF,
@@ -184,7 +188,7 @@ def forecast_baselines(readings: DataFrame, models: DataFrame, as_of: datetime =
     if backend not in BASELINE_BACKENDS:
         raise ValueError(f"unknown baseline backend {backend!r}")
     ctx = latest_context(readings, models, as_of, lookback)
-    pred = forecast_matrix(ctx, F.lit(backend))
+    pred = baseline_forecast(ctx, F.lit(backend))
     return explode_forecast(pred, F.lit(as_of).cast("timestamp"))
 
 
@@ -192,7 +196,7 @@ def forecast_fleet(readings: DataFrame, models: DataFrame, as_of: datetime = DEF
                    lookback: timedelta = SERVE_LOOKBACK) -> DataFrame:
     """One serving cycle: each machine's own newest usable model."""
     ctx = latest_context(readings, models, as_of, lookback, usable_only=True)
-    pred = forecast_matrix(ctx)
+    pred = forecast_matrix(ctx, models)
     return explode_forecast(pred, F.lit(as_of).cast("timestamp"))
 
 

@@ -21,7 +21,7 @@ def monitor_cycle(readings: DataFrame, models: DataFrame, as_of: datetime = DEFA
     The alert names the severity of its highest score.
     """
     channels = range(len(CHANNELS))
-    pred = forecast_matrix(latest_context(readings, models, as_of, lookback, usable_only=True))
+    pred = forecast_matrix(latest_context(readings, models, as_of, lookback, usable_only=True), models)
     pred = pred.withColumn("_means", F.array(*[channel_mean(F.col("context"), j) for j in channels]))
 
     def score(row):

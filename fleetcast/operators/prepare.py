@@ -77,7 +77,7 @@ def scale_readings(readings: DataFrame, models: DataFrame, as_of: datetime = DEF
 
     No imputation; null and NaN stay, a channel missing from the scaler is null.
     """
-    bounds = newest_models(models).select(KEY, *scaler_columns("scaler"))
+    bounds = newest_models(models, ("scaler",)).select(KEY, *scaler_columns("scaler"))
     s = series(readings, as_of, lookback).join(bounds, KEY)
     return scale_with_bounds(s, clip=True).select(KEY, TIME, SEQ, *CHANNELS)
 

@@ -17,25 +17,26 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.scaling import scaler_columns, scaler_complete
 from fleetcast.operators.series import series, series_counts, valid_key
-from fleetcast.schema import (DEFAULT_AS_OF, KEY, SERVE_INTERVAL_SECONDS, SERVE_LOOKBACK,
+from fleetcast.schema import (CHANNELS, DEFAULT_AS_OF, KEY, SERVE_INTERVAL_SECONDS, SERVE_LOOKBACK,
                               SERVE_LOOKBACK_MINUTES, TRAIN_LOOKBACK, TRAINED_BACKEND)
 from fleetcast.sources.tables import scan_lookback
 
 MODEL_FIELDS = ("version", "backend", "config", "scaler", "weights", "trained_rows")
 
 
-def newest_models(models: DataFrame) -> DataFrame:
-    """One row per machine: its newest model, plus ``versions`` it has.
+def newest_models(models: DataFrame, fields: tuple[str, ...] = MODEL_FIELDS) -> DataFrame:
+    """One row per machine: ``fields`` and shape of its newest model, plus ``versions`` it has.
 
     Picked with ``min_by`` over an ordering struct, a plain aggregate that
-    combines map-side, so no window holds all versions of a machine.
+    combines map-side, so no window holds all versions of a machine. Only the
+    columns of ``fields`` are read; leave out ``weights`` where they are not used.
     """
     order = F.struct((-F.unix_micros("version")).alias("v"), F.col("backend").alias("b"),
                      F.col("trained_rows").alias("r"))
-    row = F.struct(*[F.col(c) for c in MODEL_FIELDS])
+    row = F.struct(*[F.col(c) for c in dict.fromkeys((*fields, "config"))])
     best = models.groupBy(KEY).agg(F.min_by(row, order).alias("m"),
                                    F.count_distinct("version").alias("versions"))
-    return best.select(KEY, *[F.col(f"m.{c}").alias(c) for c in MODEL_FIELDS], "versions",
+    return best.select(KEY, *[F.col(f"m.{c}").alias(c) for c in fields], "versions",
                        F.col("m.config.context_length").alias("context_length"),
                        F.col("m.config.prediction_length").alias("prediction_length"))
 
@@ -50,7 +51,7 @@ def model_at_version(models: DataFrame) -> DataFrame:
 
 def latest_model(models: DataFrame) -> DataFrame:
     """Newest version, backend and shape of every machine's model."""
-    return newest_models(models).select(KEY, "version", "backend", "context_length",
+    return newest_models(models, ("version", "backend")).select(KEY, "version", "backend", "context_length",
                                         "prediction_length", "versions")
 
 
@@ -70,10 +71,24 @@ def load_models(models: DataFrame) -> DataFrame:
                          "reason")
 
 
-def serving_models(models: DataFrame) -> DataFrame:
-    """Newest usable model per machine with per-channel ``lo_*``/``hi_*`` bounds."""
-    newest = newest_models(models).where(usable_reason().isNull())
-    return newest.select("*", *scaler_columns("scaler"))
+#: What a context carries of its machine's model. Weights join each machine's finished context instead.
+SERVING_COLUMNS = ("version", "backend", "context_length", "prediction_length",
+                   *[f"{b}_{c}" for c in CHANNELS for b in ("lo", "hi")])
+
+
+def serving_models(models: DataFrame, usable_only: bool = True) -> DataFrame:
+    """``SERVING_COLUMNS`` of each machine's newest model, if it can serve or ``usable_only`` is off."""
+    if usable_only:
+        newest = newest_models(models).where(usable_reason().isNull())
+    else:
+        newest = newest_models(models, ("version", "backend", "scaler"))
+    return newest.select("*", *scaler_columns("scaler")).select(KEY, *SERVING_COLUMNS)
+
+
+def trained_weights(models: DataFrame) -> DataFrame:
+    """Weights of each machine whose newest model is a trained one."""
+    newest = newest_models(models, ("backend", "weights"))
+    return newest.where(F.col("backend") == F.lit(TRAINED_BACKEND)).select(KEY, "weights")
 
 
 def model_inventory(models: DataFrame) -> DataFrame:
@@ -97,7 +112,7 @@ def active_with_model(readings: DataFrame, models: DataFrame,
                       lookback: timedelta = SERVE_LOOKBACK) -> DataFrame:
     """Machines with recent rows and a model, and whether they can forecast."""
     counts = series_counts(series(readings, as_of, lookback), "recent_rows")
-    newest = newest_models(models).select(KEY, "context_length")
+    newest = newest_models(models, ()).select(KEY, "context_length")
     joined = counts.join(newest, KEY, "inner")
     return joined.select(KEY, "recent_rows", "context_length",
                          (F.col("recent_rows") >= F.col("context_length")).alias("ready"))

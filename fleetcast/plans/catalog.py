@@ -236,10 +236,15 @@ def log_anomalies(spark, tables_dir, threshold: float = 0.3, log_path: str | Non
 
 
 def anomaly_retention(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 90, log_path: str | None = None):
-    """Keep the stored anomaly log to its retention window and return the kept rows."""
-    stored = read_table(configure(spark), tables_dir, "anomaly_log")
-    path = log_path or new_work_path(spark, "anomaly-log-retained")
-    return anomaly.prune_log(stored, path, as_of, days)
+    """Keep an anomaly log to its retention window and return the kept rows.
+
+    Prunes the log that the monitoring jobs keep at ``log_path``. Without a path, the
+    ``anomaly_log`` table is the input and its retained rows start a new stored log.
+    """
+    configure(spark)
+    if log_path:
+        return anomaly.prune_log(anomaly.read_log(spark, log_path), log_path, as_of, days)
+    return anomaly.prune_log(read_table(spark, tables_dir, "anomaly_log"), new_work_path(spark, "anomaly-log"), as_of, days)
 
 
 def anomaly_report(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 90):

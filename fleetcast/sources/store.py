@@ -3,7 +3,7 @@
 Every write of a named part goes to a folder of its own, and readers take the newest
 complete one. Writing the same part again therefore replaces what readers see, also when
 the new result is smaller or empty; no stored file is changed or deleted, and a write that
-broke off is never read.
+broke off is never read. Replaced versions stay until the folder's owner deletes them.
 """
 
 from __future__ import annotations
@@ -35,6 +35,15 @@ def newest_version(spark: SparkSession, part: str) -> list[str]:
     return sorted(v for v in subfolders(spark, part) if subfolders(spark, v, "_SUCCESS"))[-1:]
 
 
+def append_part(df: DataFrame, path: str, name: str) -> None:
+    """Add rows to the newest version of part ``name``, or write its first."""
+    found = newest_version(df.sparkSession, f"{path}/{name}")
+    if found:
+        df.write.mode("append").parquet(*found)
+    else:
+        write_part(df, path, name)
+
+
 def read_part(spark: SparkSession, path: str, name: str, schema) -> DataFrame:
     """The newest complete version of a part; no rows if it was never written."""
     found = newest_version(spark, f"{path}/{name}")

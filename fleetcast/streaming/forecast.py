@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetcast.functions.scaling import scaler_columns
-from fleetcast.operators.forecast import explode_forecast, forecast_matrix, gather_context, max_model_length
-from fleetcast.operators.registry import newest_models, usable_reason
-from fleetcast.operators.series import DEDUP_KEYS, newest_rows, valid_key
+from fleetcast.operators.forecast import (context_rows, explode_forecast, forecast_matrix, gather_context,
+                                          max_model_length)
+from fleetcast.operators.registry import serving_models
+from fleetcast.operators.series import DEDUP_KEYS, valid_key
 from fleetcast.schema import CHANNELS, FORECASTS_DDL, KEY, SEQ, SERVE_LOOKBACK, TIME
 from fleetcast.streaming.state import MergeState, path_exists
 
@@ -44,21 +44,10 @@ def rows_state(spark: SparkSession, path: str, lookback: timedelta, schema) -> M
 
 def forecasts_from_state(rows: DataFrame, models: DataFrame, machines: DataFrame) -> DataFrame:
     """Forecasts of ``machines`` from their state rows; context ends at each newest reading."""
-    usable = newest_models(models).where(usable_reason().isNull())
-    model_rows = usable.select(KEY, "version", "backend", "context_length", "prediction_length", "weights",
-                               *scaler_columns("scaler"))
     rows = rows.join(machines, KEY, "left_semi")
-    ranked = newest_rows(rows, max(max_model_length(models), 1))
-    counts = ranked.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    ctx_rows = ranked.join(model_rows, KEY).join(counts, KEY).where(
-        (F.col("rn") <= F.col("context_length")) & (F.col("_rows") >= F.col("context_length")))
-    model_cols = ["version", "backend", "context_length", "prediction_length", "weights",
-                  *[f"{b}_{c}" for c in CHANNELS for b in ("lo", "hi")]]
-    ctx = gather_context(ctx_rows, model_cols)
-    pred = forecast_matrix(ctx)
-    out = explode_forecast(pred, F.current_timestamp())
-    versions = pred.select(KEY, F.col("version").alias("model_version"), "backend")
-    return out.join(versions, KEY)
+    ctx = gather_context(context_rows(rows, serving_models(models), max_model_length(models)))
+    return explode_forecast(forecast_matrix(ctx, models), F.current_timestamp(),
+                            F.col("version").alias("model_version"), F.col("backend"))
 
 
 def start_forecast_stream(readings_stream: DataFrame, models_path: str, output_path: str,

@@ -37,10 +37,25 @@ def test_reports_read_a_monitoring_cycle_and_repeating_it_adds_nothing(spark, ta
         assert r["anomaly_score"] == pytest.approx(own["scores"][r["step"] - 1])
         assert (r["alert"] is not None) == (r["workspace_id"] in flagged)
         assert r["alert"] is None or own["level"] in r["alert"]
-    stored = spark.read.parquet(anomaly_path)
+    stored = anomaly.read_log(spark, anomaly_path)
     assert stored.count() == anomaly.detect_range_anomaly(log).where("flagged").count()
 
 
+def test_retention_prunes_the_log_that_monitoring_writes(spark, tables, scratch):
+    path = f"{scratch}/pruned-log"
+    ddl = anomaly.STORED_DDL.removeprefix("anomaly_id bigint, ")
+    logged = lambda day: spark.createDataFrame([(day, "m", "current", 2.0, 1.0, 1.0, 100.0, "High")], ddl)
+    old, new = datetime(2026, 8, 1), datetime(2026, 11, 30)
+    for day in (old, new, new):
+        assert anomaly.append_anomalies(logged(day), path).count() == 1
+    assert anomaly.read_log(spark, path).count() == 2
+    assert catalog.anomaly_retention(spark, tables, AS_OF, log_path=path).count() == 1
+    assert anomaly.append_anomalies(logged(new), path).count() == 1
+    kept = anomaly.read_log(spark, path)
+    assert [r["day"] for r in kept.selectExpr("string(date(detected_at)) day").collect()] == ["2026-11-30"]
+    assert anomaly.anomaly_report(kept, AS_OF).first()["high"] == 1
+
+
 def test_validation_details_hold_the_pairs_behind_the_errors(spark, tables):
     details = catalog.validation_details(spark, tables, AS_OF)
     errors = ["workspace_id", "channel", "mae", "rmse", "mape"]

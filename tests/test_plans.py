@@ -1,7 +1,9 @@
 """Plan shapes: pushed filters, partial top-N, no Python in baseline paths, one JSON parse."""
 
+from datetime import timedelta
+
 from builders import AS_OF, MODELS_DDL, model, readings, series_rows
-from fleetcast.operators import forecast, series
+from fleetcast.operators import anomaly, forecast, registry, series
 from fleetcast.sources import messages
 
 
@@ -30,6 +32,34 @@ def test_baseline_forecasts_stay_in_the_jvm(spark):
     assert out.count() == 60
 
 
+def _scans(df):
+    """Columns read by each file scan of the optimized plan."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+
+
+def test_weights_are_read_only_to_forecast(spark, data_root):
+    models = spark.read.parquet(f"{data_root}/sf0.01/models.parquet")
+    for job in (registry.latest_model(models), registry.serving_models(models, usable_only=False)):
+        columns = _scans(job)
+        assert columns and not any("weights" in c for c in columns)
+
+
+def test_fleet_forecast_builds_contexts_once(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.01/readings.parquet")
+    models = spark.read.parquet(f"{data_root}/sf0.01/models.parquet")
+    scans = [columns for columns in _scans(forecast.forecast_fleet(rows, models, AS_OF)) if "accX" in columns]
+    assert len(scans) == 1
+
+
+def test_readings_before_an_issue_are_ranked_in_shares_first(spark):
+    rows = readings(spark, series_rows("m", 300) + series_rows("other", 5))
+    issues = spark.createDataFrame([("m", AS_OF - timedelta(seconds=21))], "workspace_id string, issued_at timestamp")
+    got = anomaly.readings_before_issue(rows.union(rows), issues, 7)
+    assert sorted((r["rn"], r["seq"]) for r in got.collect()) == [(i + 1, 289 - i) for i in range(7)]
+    assert "_share" in _plan(got)
+
+
 def test_message_json_is_parsed_once(spark):
     # A made-up payload; only the plan is inspected.
     msgs = spark.createDataFrame([(1, "plant/telemetry", None, '{"workspace_id": "m", "current": 1}')],
