@@ -61,13 +61,15 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [describe(x) for x in raw_texts(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], names=["x", "y"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1), batch.column(2)],
+                                             names=["x", "y", "n"])
 
-    rows = labelled_sample(docs, labels, label, key, text, FIT_TEXTS).mapInArrow(run, "x array<double>, y int").collect()
+    rows = labelled_sample(docs, labels, label, key, text, FIT_TEXTS).mapInArrow(
+        run, "x array<double>, y int, n double").collect()
     truth = np.array([r["y"] for r in rows])
     if len(set(truth.tolist())) < 2:
         return np.array([0.0] * 20 + [4.0])
-    weights = fit_logistic(expand(np.array([r["x"] for r in rows])), truth, penalty=0.1)
+    weights = fit_logistic(expand(np.array([r["x"] for r in rows])), truth, np.array([r["n"] for r in rows]), penalty=0.1)
     return weights
 
 

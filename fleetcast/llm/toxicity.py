@@ -164,21 +164,19 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     def count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grammar, found = Grammar(stems), Counter()
         for batch in batches:
-            for text_, label_ in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[(*(min(n, 20) for n in grammar.count(text_)), label_)] += 1
+            for text_, label_, weight in zip(*(c.to_pylist() for c in batch.columns)):
+                found[(*(min(n, 20) for n in grammar.count(text_)), label_)] += weight
         yield pa.RecordBatch.from_pydict({"kinds": pa.array([list(k[:-1]) for k in found], pa.list_(pa.int32())),
                                           "label": pa.array([k[-1] for k in found], pa.int32()),
-                                          "n": pa.array(list(found.values()), pa.int64())})
+                                          "n": pa.array(list(found.values()), pa.float64())})
 
-    rows = sample.mapInArrow(count_kinds, "kinds array<int>, label int, n long").groupBy("kinds", "label").agg(
+    rows = sample.mapInArrow(count_kinds, "kinds array<int>, label int, n double").groupBy("kinds", "label").agg(
         F.sum("n").alias("n")).collect()
     tables.drop(sample)
     if {r["label"] for r in rows} != {0, 1}:
         return stems, np.array([2.0] * 4 + [0.5] * 2 + [-4.0])
-    repeat = np.array([r["n"] for r in rows])
-    counts = np.repeat(np.array([r["kinds"] for r in rows]), repeat, axis=0)
-    truth = np.repeat(np.array([r["label"] for r in rows]), repeat)
-    return stems, fit_logistic(np.log1p(counts), truth)
+    kinds, truth, repeats = (np.array([r[c] for r in rows]) for c in ("kinds", "label", "n"))
+    return stems, fit_logistic(np.log1p(kinds), truth, repeats)
 
 
 def score_texts(docs: DataFrame, model: tuple[set[str], np.ndarray], text: str = "text",

@@ -152,3 +152,23 @@ def test_quality_uses_text_and_site(spark, make_docs, odd_texts):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, b in enumerate(bad) if not b}
     assert quality.rate_quality(make_docs(odd_texts), labels).count() == len(odd_texts)
     assert quality.drop_poor(docs.limit(0), labels).count() == 0
+
+
+def test_scores_do_not_depend_on_the_sample_bound(spark, make_docs, monkeypatch):
+    # Nine of ten texts are good and clean; marks and insults are no sure sign of the others.
+    rng = random.Random(8)
+    rare = [i % 10 == 0 for i in range(4000)]
+    signs = [rng.random() < (0.7 if r else 0.1) for r in rare]
+    docs = make_docs([sentence() + (" What an idiot!! " if s else " ") + sentence() for s in signs]).cache()
+    labels = spark.createDataFrame([(i, int(not r), int(r)) for i, r in enumerate(rare)], "doc_id long, quality int, toxic int")
+
+    def mean_scores():
+        own = quality.own_evidence(docs, quality.learn(docs, labels), "text", "p")
+        toxic = toxicity.score_texts(docs, toxicity.learn(docs, labels), score="p")
+        marked = F.col("text").contains("idiot")
+        return np.array([r["p"] for x in (own, toxic) for r in x.groupBy(marked.alias("m")).agg(F.avg("p").alias("p")).orderBy("m").collect()])
+
+    whole = mean_scores()
+    monkeypatch.setattr(quality, "FIT_TEXTS", 400)
+    monkeypatch.setattr(toxicity, "FIT_TEXTS", 400)
+    assert np.abs(mean_scores() - whole).max() < 0.06
