@@ -15,30 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.llm.common import prepare, raw_texts
 
-#: Known sentences in normalised form: identifier and pattern. A group is the licence's version or name.
-SENTENCES = [(name, re.compile(pattern)) for name, pattern in [
-    ("spdx", r"spdx license identifier ([a-z0-9.+-]+)"),
-    ("apache-notice", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?apache(?: software)? license,? ?(?:version|v)? ?([\d.]+)"),
-    ("apache-compliance", r"you may not use this file except in compliance with the license"),
-    ("apache-copy", r"you may obtain a copy of the license at"),
-    ("apache-as-is", r"unless required by applicable law or agreed to in writing, software"),
-    ("mit-notice", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?mit license"),
-    ("mit-grant", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("mit-condition", r"the above copyright notice and this permission notice shall be included"),
-    ("mit-as-is", r"the software is provided as is, without warranty of any kind"),
-    ("bsd-notice", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?(?:(?:new|modified) )?bsd(?: ([234]) clause)? license"),
-    ("bsd-grant", r"redistribution and use in source and binary forms, with or without modification"),
-    ("bsd-source", r"redistributions of source code must retain the above copyright"),
-    ("bsd-binary", r"redistributions in binary form must reproduce the above copyright"),
-    ("bsd-endorse", r"neither the name of .* may be used to endorse or promote products"),
-    ("bsd-as-is", r"this software is provided by .* as is"),
-    ("agpl-notice", r"gnu affero general public license,? ?(?:as published by the free software foundation, either )?(?:version|v)? ?([\d.]+)?"),
-    ("lgpl-notice", r"gnu (?:lesser|library) general public license,? ?(?:as published by the free software foundation, either )?(?:version|v)? ?([\d.]+)?"),
-    ("gpl-notice", r"gnu general public license,? ?(?:as published by the free software foundation, either )?(?:version|v)? ?([\d.]+)?"),
-    ("mpl-notice", r"mozilla public license,? ?(?:version|v\.?)? ?([\d.]+)"),
-    ("cc-notice", r"(?:licensed|released|distributed|available) under (?:a |the )?(?:creative commons |cc )((?:by|zero|0)[a-z -]*[\d.]*)"),
-    ("public-domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
-    ("reserved", r"all rights reserved"),
+#: Known sentences in normalised form: identifier, a word that every match holds, and pattern.
+#: A group is the licence's version or name.
+SENTENCES = [(name, word, re.compile(pattern)) for name, word, pattern in [
+    ("spdx", "license", r"spdx license identifier ([a-z0-9.+-]+)"),
+    ("apache-notice", "apache", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?apache(?: software)? license,? ?(?:version|v)? ?([\d.]+)"),
+    ("apache-compliance", "compliance", r"you may not use this file except in compliance with the license"),
+    ("apache-copy", "license", r"you may obtain a copy of the license at"),
+    ("apache-as-is", "applicable", r"unless required by applicable law or agreed to in writing, software"),
+    ("mit-notice", "license", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?mit license"),
+    ("mit-grant", "permission", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("mit-condition", "permission", r"the above copyright notice and this permission notice shall be included"),
+    ("mit-as-is", "warranty", r"the software is provided as is, without warranty of any kind"),
+    ("bsd-notice", "license", r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?(?:(?:new|modified) )?bsd(?: ([234]) clause)? license"),
+    ("bsd-grant", "redistribution", r"redistribution and use in source and binary forms, with or without modification"),
+    ("bsd-source", "redistributions", r"redistributions of source code must retain the above copyright"),
+    ("bsd-binary", "redistributions", r"redistributions in binary form must reproduce the above copyright"),
+    ("bsd-endorse", "endorse", r"neither the name of .* may be used to endorse or promote products"),
+    ("bsd-as-is", "provided", r"this software is provided by .* as is"),
+    ("agpl-notice", "affero", r"gnu affero general public license,? ?(?:as published by the free software foundation, either )?(?:version|v)? ?([\d.]+)?"),
+    ("lgpl-notice", "gnu", r"gnu (?:lesser|library) general public license,? ?(?:as published by the free software foundation, either )?(?:version|v)? ?([\d.]+)?"),
+    ("gpl-notice", "gnu", r"gnu general public license,? ?(?:as published by the free software foundation, either )?(?:version|v)? ?([\d.]+)?"),
+    ("mpl-notice", "mozilla", r"mozilla public license,? ?(?:version|v\.?)? ?([\d.]+)"),
+    ("cc-notice", "under", r"(?:licensed|released|distributed|available) under (?:a |the )?(?:creative commons |cc )((?:by|zero|0)[a-z -]*[\d.]*)"),
+    ("public-domain", "domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
+    ("reserved", "reserved", r"all rights reserved"),
 ]]
 #: Licence and the identifiers that must follow one another. Earlier rules win. ``{}`` is the captured version or name.
 RULES = [
@@ -60,9 +61,8 @@ RULES = [
     ("Public-Domain", ["public-domain"]),
     ("All-Rights-Reserved", ["reserved"]),
 ]
-#: Every known sentence holds one of these, so other texts need no closer look.
-ANCHORS = [b"licen", b"permission", b"redistribution", b"copyright", b"provided", b"public domain", b"rights reserved",
-           b"applicable law", b"endorse"]
+#: A text without any of these words holds no known sentence. Single words are found however lines are wrapped.
+ANCHORS = sorted({word.encode() for _, word, _ in SENTENCES})
 
 #: A sentence ends at a full stop before white space, or at an empty line.
 SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|\n(?![^\S\n]*\n))+")
@@ -79,8 +79,8 @@ def identify(text: str) -> list[tuple[str, str, int, int]]:
     found = []
     for sentence in SENTENCE.finditer(text):
         plain = normalise(sentence[0])
-        for name, pattern in SENTENCES:
-            for match in pattern.finditer(plain):
+        for name, word, pattern in SENTENCES:
+            for match in pattern.finditer(plain) if word in plain else ():
                 detail = (match[1] or "").strip(" .-") if pattern.groups else ""
                 found.append((match.start(), name, detail, sentence.start(), sentence.end()))
     found.sort(key=lambda f: (f[3], f[0]))

@@ -123,6 +123,34 @@ def test_licence_sentences_and_rules(make_docs, odd_texts):
     assert got == {(10, "Apache-2.0", 4), (11, "MIT", 1), (12, "CC-BY-NC-4.0", 1)}
 
 
+def test_each_licence_sentence_is_found_alone_and_wrapped(make_docs):
+    sentences = {
+        "spdx": "SPDX-License-Identifier: MIT", "apache-notice": "Released under the Apache License, Version 2.0",
+        "mit-notice": "Available under the MIT License", "bsd-notice": "Distributed under the BSD 3-Clause License",
+        "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "bsd-grant": "Redistribution and use in source and binary forms, with or without modification",
+        "agpl-notice": "GNU Affero General Public License version 3", "lgpl-notice": "GNU Lesser General Public License v2.1",
+        "gpl-notice": "GNU General Public License v3", "mpl-notice": "Mozilla Public License 2.0",
+        "cc-notice": "Released under CC BY 4.0", "public-domain": "Released into the public domain",
+        "reserved": "All rights reserved"}
+    parts = {  # These count only within a whole licence text.
+        "apache-compliance": "You may not use this file except in compliance with the License",
+        "apache-copy": "You may obtain a copy of the License at",
+        "apache-as-is": "Unless required by applicable law or agreed to in writing, software",
+        "mit-condition": "The above copyright notice and this permission notice shall be included",
+        "mit-as-is": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND",
+        "bsd-source": "Redistributions of source code must retain the above copyright",
+        "bsd-binary": "Redistributions in binary form must reproduce the above copyright",
+        "bsd-endorse": "Neither the name of X nor Y may be used to endorse or promote products",
+        "bsd-as-is": "This software is provided by X \"as is\""}
+    assert {*sentences, *parts} == {name for name, *_ in licenses.SENTENCES}
+    assert all([f[0] for f in licenses.identify(t)] == [name] for name, x in parts.items() for t in (x, x.replace(" ", "\n")))
+    names = [*sentences, *sentences]
+    docs = make_docs([*sentences.values(), *(x.replace(" ", "\n") for x in sentences.values())])
+    found = {r["doc_id"]: r["sentences"] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {i: [name] for i, name in enumerate(names)}
+
+
 def test_grammar_reads_clauses():
     grammar = toxicity.Grammar({"glorb"})
     kinds = lambda text: {k for k, n in zip(toxicity.KINDS, grammar.count(text)) if n}
