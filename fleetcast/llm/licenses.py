@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.llm.common import prepare, raw_texts
 
+#: Elements of Creative Commons licences: short name and spellings.
+ELEMENTS = {"by": "by|attribution", "nc": "nc|non[ -]?commercial", "sa": "sa|share[ -]?alike",
+            "nd": "nd|no[ -]?deriv(?:ative)?s?(?: works)?", "zero": "zero", "0": "0"}
+ELEMENT = f"(?:{'|'.join(ELEMENTS.values())})"
+
 #: Known sentences in normalised form: identifier, a word that every match holds, and pattern.
 #: A group is the licence's version or name.
 SENTENCES = [(name, word, re.compile(pattern)) for name, word, pattern in [
@@ -37,7 +42,8 @@ SENTENCES = [(name, word, re.compile(pattern)) for name, word, pattern in [
     ("lgpl-notice", "gnu", r"gnu (?:lesser|library) general public license,? ?(?:as published by the free software foundation, either )?(?:version|v)? ?([\d.]+)?"),
     ("gpl-notice", "gnu", r"gnu general public license,? ?(?:as published by the free software foundation, either )?(?:version|v)? ?([\d.]+)?"),
     ("mpl-notice", "mozilla", r"mozilla public license,? ?(?:version|v\.?)? ?([\d.]+)"),
-    ("cc-notice", "under", r"(?:licensed|released|distributed|available) under (?:a |the )?(?:creative commons |cc )((?:by|zero|0)[a-z -]*[\d.]*)"),
+    ("cc-notice", "under", r"(?:licensed|released|distributed|available) under (?:an? |the )?(?:terms of )?(?:an? |the )?(?:creative commons (?:cc[ -]?)?|cc[ -]?)"
+     rf"({ELEMENT}(?:(?:[ -]|, ?){ELEMENT})*\b(?:(?: public)? license)?(?:,? ?-?(?:version |v\.? ?)?\d[\d.]*)?)"),
     ("public-domain", "domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("reserved", "reserved", r"all rights reserved"),
 ]]
@@ -74,6 +80,14 @@ def normalise(sentence: str) -> str:
     return re.sub(r"\s+(,)", r"\1", " ".join(plain.split()))
 
 
+def short_name(notice: str) -> str:
+    """Elements and version of a Creative Commons licence, such as ``by sa 4.0``."""
+    version = re.search(r"\d[\d.]*$", notice)
+    elements = re.findall(ELEMENT, notice[:version.start()] if version else notice)
+    names = [next(name for name, spellings in ELEMENTS.items() if re.fullmatch(spellings, e)) for e in elements]
+    return " ".join([*names, *([version[0]] if version else [])])
+
+
 def identify(text: str) -> list[tuple[str, str, int, int]]:
     """Identifier, captured name, start and end of each known sentence, in order."""
     found = []
@@ -82,6 +96,8 @@ def identify(text: str) -> list[tuple[str, str, int, int]]:
         for name, word, pattern in SENTENCES:
             for match in pattern.finditer(plain) if word in plain else ():
                 detail = (match[1] or "").strip(" .-") if pattern.groups else ""
+                if name == "cc-notice":
+                    detail = short_name(detail)
                 found.append((match.start(), name, detail, sentence.start(), sentence.end()))
     found.sort(key=lambda f: (f[3], f[0]))
     return [f[1:] for f in found]

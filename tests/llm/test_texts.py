@@ -151,6 +151,16 @@ def test_each_licence_sentence_is_found_alone_and_wrapped(make_docs):
     assert found == {i: [name] for i, name in enumerate(names)}
 
 
+@pytest.mark.parametrize("notice, licence", [
+    ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("licensed under CC-BY-4.0", "CC-BY-4.0"),
+    ("Released under the Creative Commons Attribution-NonCommercial-NoDerivatives License, version 3.0.", "CC-BY-NC-ND-3.0"),
+    ("Available under Creative Commons BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Released under CC0 1.0 Universal", "CC-0-1.0")])
+def test_creative_commons_names_are_short(notice, licence):
+    assert [found[0] for found in licenses.match_rules(licenses.identify(notice))] == [licence]
+
+
 def test_grammar_reads_clauses():
     grammar = toxicity.Grammar({"glorb"})
     kinds = lambda text: {k for k, n in zip(toxicity.KINDS, grammar.count(text)) if n}
