@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.session import configure, new_work_path
@@ -64,6 +64,18 @@ def crc_bucket(key: str, buckets: int):
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % buckets
 
 
+def group_name(column: Column) -> Column:
+    """Text key of a group that is never null: ``-`` for null, which sorts first, else ``=`` and the value."""
+    return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit("-"))
+
+
+def row_digest(fields: list[Column]) -> Column:
+    """SHA-256 of some fields. Each counts with its length, so no two rows share an encoding."""
+    parts = [F.when(c.isNull(), F.lit("-")).otherwise(
+        F.concat(F.octet_length(c.cast("string")).cast("string"), F.lit(":"), c.cast("string"))) for c in fields]
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))
+
+
 def raw_texts(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; null becomes empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
