@@ -21,9 +21,9 @@ from fleetcast.llm.common import WorkTables, group_name, prepare, row_digest
 
 #: Consecutive nodes that become one.
 ARITY = 3
-#: Most nodes that are sent to every executor (about 150 bytes each). They are the top of
-#: the tree, where few nodes meet all rows; lower levels are joined by shuffles.
-TOP_NODES = 200_000
+#: Most nodes that are sent to every executor (about 150 bytes each), once for every step. They
+#: are the top of the tree, where few nodes meet all rows; lower levels are joined by shuffles.
+TOP_NODES = 20_000
 #: Name of the tree over the subroots. Groups' trees start with ``=``, or are ``-`` for null.
 TOP_TREE = ""
 

@@ -29,6 +29,8 @@ from fleetcast.llm.common import WorkTables, prepare
 #: Bytes of records in a frame, and compressed bytes in a bundle, before the next is begun.
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+#: Bytes of records that a reading task takes on average.
+READ_BYTES = 64 << 20
 
 #: Seekable format: a skippable frame with 8 bytes per frame and a footer of 9 bytes.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -198,6 +200,8 @@ def read_records(index: DataFrame, path: str, whole: bool = False) -> DataFrame:
     frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "bytes")).alias("places"))
     if whole:
         frames = index.select("bundle", "frame").distinct().withColumn("places", F.lit(None))
+    # The rows are tiny, but each stands for a frame: the tasks follow the bytes behind them.
+    tasks = -(-(index.agg(F.sum("bytes")).first()[0] or 1) // READ_BYTES)
     schema = arrow_schema(RECORD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +215,7 @@ def read_records(index: DataFrame, path: str, whole: bool = False) -> DataFrame:
                 parts = [data] if row["places"] is None else [data[p["start"]:p["start"] + p["bytes"]] for p in row["places"]]
                 yield from batches_of([r for part in parts for r in decode_records(part)], schema)
 
-    return frames.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame").mapInArrow(run, RECORD)
+    return frames.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame").mapInArrow(run, RECORD)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

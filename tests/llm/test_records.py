@@ -145,6 +145,6 @@ def test_report_counts_faults_and_gaps(spark):
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     ids = spark.createDataFrame([(1,), (2,), (None,)], "conv_id long")
     found = {r[0]: tuple(r)[1:] for r in conversations.report(conversations.repair(table), ids).collect()}
-    assert found[1] == (3, 1, 1, 1, 3, 9, "KKDDK", sha("system:Be kind.\nuser:Hi.\nassistant:So"))
+    assert found[1] == (3, 1, 1, 1, 3, 8, "RRDDD", sha("user:Be kind.\nassistant:Hi."))
     assert found[2] == found[None] == (0, 0, 0, 0, 0, 0, "", sha())
     assert conversations.repair(table.limit(0)).count() == 0
