@@ -4,10 +4,10 @@ Each row is a leaf: the digest of its fields. The leaves of a group (say, a sour
 by key, and every ``ARITY`` consecutive nodes become their digest until one is left, the
 group's subroot. The subroots, ordered by group, become the root in the same way.
 
-Every level is built by a grouped aggregation and stored, so a level has a third of the
-rows of the one below. A stored node knows its children's digests and its place under its
-own parent. To check the rows, a recursive query takes each row's digest as received and
-climbs: it appends the siblings it meets and folds them with the digest, up to the root.
+The levels are built and stored ``LEVELS`` at a time by a grouped aggregation. A stored node
+holds the digests below it and its place under its own parent. To check the rows, a recursive
+query takes each row's digest as received and climbs from node to node: it appends the
+siblings it meets and folds them with the digest, up to the root.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.common import WorkTables, group_name, prepare, row_digest
 
-#: Consecutive nodes that become one.
-ARITY = 3
-#: Most nodes that are sent to every executor (about 150 bytes each), once for every step. They
-#: are the top of the tree, where few nodes meet all rows; lower levels are joined by shuffles.
-TOP_NODES = 20_000
+#: Consecutive digests that become one, and levels of digests that a stored node covers.
+ARITY, LEVELS = 3, 3
+BLOCK = ARITY ** LEVELS
+#: Most nodes that are sent to every executor (about 1.3 kB each), once for every step. They
+#: are the top of the tree, where few nodes meet all rows; lower nodes are joined by shuffles.
+TOP_NODES = 10_000
 #: Name of the tree over the subroots. Groups' trees start with ``=``, or are ``-`` for null.
 TOP_TREE = ""
 
@@ -34,10 +35,12 @@ def as_hex(digest: Column) -> Column:
     return F.lower(F.hex(digest))
 
 
-def digest_of(*digests: Column) -> Column:
-    """Digest over the hexadecimal text of digests; null ones count as nothing."""
-    joined = F.concat(*[F.coalesce(d, F.lit(b"")) for d in digests])
-    return F.unhex(F.sha2(as_hex(joined).cast("binary"), 256))
+def joined(level: Column, size: Column) -> Column:
+    """The level above: each run of digests becomes one. A level that is a whole tree of one stays."""
+    run = lambda i: F.array_join(F.transform(F.slice(level, i * ARITY + 1, ARITY), as_hex), "")
+    above = F.transform(F.sequence(F.lit(0), F.ceil(F.size(level) / ARITY).cast("int") - 1),
+                        lambda i: F.unhex(F.sha2(run(i).cast("binary"), 256)))
+    return F.when(size > 1, above).otherwise(level)
 
 
 def number(rows: DataFrame, order: list[str], tables: WorkTables) -> DataFrame:
@@ -60,19 +63,21 @@ def number(rows: DataFrame, order: list[str], tables: WorkTables) -> DataFrame:
 
 
 def grow(nodes: DataFrame, base: int, tables: WorkTables) -> list[DataFrame]:
-    """All levels above ``nodes``, numbered from ``base + 1``; each tree ends with a level of one node."""
+    """All stored levels above ``nodes``, numbered from ``base + 1``; each tree ends with a level of one node.
+
+    ``below0`` has the digests right below a node, ``below1`` the level above them, and so on;
+    ``runs`` is the number of digests that the whole tree has at the lowest of these levels.
+    """
     largest = nodes.agg(F.max("size")).first()[0] or 0
     levels, below = [], nodes
     while largest > 1:
-        largest = -(-largest // ARITY)
-        place = F.pmod("spot", F.lit(ARITY))
-        children = [F.max(F.when(place == i, F.col("digest"))).alias(f"child{i}") for i in range(ARITY)]
-        below = tables.put(
-            below.where("size > 1").groupBy("tree", F.floor(F.col("spot") / ARITY).alias("spot"),
-                                            F.ceil(F.col("size") / ARITY).alias("size"))
-            .agg(*children)
-            .withColumn("digest", digest_of(*[F.col(f"child{i}") for i in range(ARITY)]))
-            .withColumn("level", F.lit(base + len(levels) + 1)))
+        largest = -(-largest // BLOCK)
+        above = below.where("size > 1").groupBy("tree", F.floor(F.col("spot") / BLOCK).alias("spot"), F.col("size").alias("runs")).agg(
+            F.sort_array(F.collect_list(F.struct("spot", "digest")))["digest"].alias("below0"))
+        for i in range(LEVELS):
+            above = above.withColumn(f"below{i + 1}", joined(F.col(f"below{i}"), F.ceil(F.col("runs") / ARITY ** i)))
+        below = tables.put(above.withColumn("digest", F.col(f"below{LEVELS}")[0]).drop(f"below{LEVELS}")
+                           .withColumn("size", F.ceil(F.col("runs") / BLOCK)).withColumn("level", F.lit(base + len(levels) + 1)))
         levels.append(below)
     return levels
 
@@ -81,7 +86,7 @@ def link(nodes: DataFrame, subroots: DataFrame | None, top_level: int) -> DataFr
     """Add each node's parent and its place under it; subroots hang in the top tree, the root nowhere."""
     inner = nodes.where("size > 1").select(
         "*", F.col("tree").alias("up_tree"), (F.col("level") + 1).alias("up_level"),
-        F.floor(F.col("spot") / ARITY).alias("up_spot"), F.pmod("spot", F.lit(ARITY)).cast("int").alias("up_place"))
+        F.floor(F.col("spot") / BLOCK).alias("up_spot"), F.pmod("spot", F.lit(BLOCK)).cast("int").alias("up_place"))
     if subroots is None:
         ends = nodes.where("size = 1").select("*", *[F.lit(None).cast(inner.schema[c].dataType).alias(c) for c in PARENT])
         return inner.unionByName(ends)
@@ -89,22 +94,32 @@ def link(nodes: DataFrame, subroots: DataFrame | None, top_level: int) -> DataFr
     ranked = nodes.where("size = 1").join(spots, "tree")
     up = F.when(F.col("ranks") > 1, F.struct(
         F.lit(TOP_TREE).alias("up_tree"), F.lit(top_level + 1).alias("up_level"),
-        F.floor(F.col("rank") / ARITY).alias("up_spot"), F.pmod("rank", F.lit(ARITY)).cast("int").alias("up_place")))
+        F.floor(F.col("rank") / BLOCK).alias("up_spot"), F.pmod("rank", F.lit(BLOCK)).cast("int").alias("up_place")))
     return inner.unionByName(ranked.withColumn("up", up).select(*nodes.columns, *[F.col(f"up.{c}") for c in PARENT]))
 
 
+def fold(source: str, level: int) -> str:
+    """SQL that folds the digests of ``source`` with their siblings at one level of their nodes."""
+    sibling = lambda i: f"coalesce(get(below{level}, place - place % {ARITY} + {i}), X'')"
+    mine = ", ".join(f"IF(place % {ARITY} = {i}, folded, {sibling(i)})" for i in range(ARITY))
+    others = ", ".join(f"IF(place % {ARITY} = {i}, X'', {sibling(i)})" for i in range(ARITY))
+    more = f"runs > {ARITY ** level}"
+    return f"""SELECT * EXCEPT (place, folded, siblings), CAST(floor(place / {ARITY}) AS INT) AS place,
+        IF({more}, unhex(sha2(CAST(lower(hex(concat({mine}))) AS BINARY), 256)), folded) AS folded,
+        IF({more}, concat(siblings, {others}), siblings) AS siblings FROM ({source})"""
+
+
 def climb(starts: DataFrame, nodes: DataFrame, small: bool) -> DataFrame:
-    """From each start up to the last of ``nodes``: a row per step, with the siblings met and the digest so far."""
-    mine = lambda i: f"IF(c.up_place = {i}, c.folded, coalesce(n.child{i}, X''))"
-    other = lambda i: f"IF(c.up_place = {i}, X'', coalesce(n.child{i}, X''))"
-    every = lambda f: ", ".join(f(i) for i in range(ARITY))
+    """From each start up to the last of ``nodes``: a row per node, with the siblings met and the digest so far."""
+    step = f"""SELECT {'/*+ BROADCAST(n) */' if small else ''} c.row, c.step + 1 AS step, c.up_place AS place, c.folded,
+            X'' AS siblings, n.* FROM climb c JOIN {{nodes}} n ON n.tree = c.up_tree AND n.level = c.up_level AND n.spot = c.up_spot"""
+    for level in range(LEVELS):
+        step = fold(step, level)
     return starts.sparkSession.sql(f"""
         WITH RECURSIVE climb AS (
             SELECT row, step, up_tree, up_level, up_spot, up_place, folded, siblings FROM {{starts}}
             UNION ALL
-            SELECT {'/*+ BROADCAST(n) */' if small else ''} c.row, c.step + 1, n.up_tree, n.up_level, n.up_spot, n.up_place,
-                   unhex(sha2(CAST(lower(hex(concat({every(mine)}))) AS BINARY), 256)), concat({every(other)})
-            FROM climb c JOIN {{nodes}} n ON n.tree = c.up_tree AND n.level = c.up_level AND n.spot = c.up_spot)
+            SELECT row, step, up_tree, up_level, up_spot, up_place, folded, siblings FROM ({step}))
         SELECT * FROM climb""", starts=starts, nodes=nodes)
 
 

@@ -45,10 +45,10 @@ def manifest(rows):
     return out
 
 
-@pytest.mark.parametrize("sources, top_nodes", [(5, 10_000), (5, 20), (1, 10), (30, 8)])
+@pytest.mark.parametrize("sources, top_nodes", [(5, 10_000), (2, 3), (1, 1), (30, 4)])
 def test_manifest_equals_direct_computation(spark, sources, top_nodes):
     rng = random.Random(sources)
-    rows = [(i, rng.choice([None, "", "ä", *map(str, range(sources))][:sources]), rng.choice([None, "", "x\ny"]), None) for i in range(90)]
+    rows = [(i, rng.choice([None, "", "ä", *map(str, range(sources))][:sources]), rng.choice([None, "", "x\ny"]), None) for i in range(200)]
     rows = [(*r[:3], r[2] and r[2].replace("\n", "")) for r in rows]
     table = spark.createDataFrame(rows, "doc_id long, source string, text string, got string").withColumn("row", F.lit(1))
     found = merkle.verify(table, ["doc_id", "source", "text"], {"text": "got"}, top_nodes=top_nodes).collect()
