@@ -437,7 +437,7 @@ def _forecast_stream(spark, tables_dir, run_path, trigger):
     base = run_path or new_work_path(configure(spark), "forecast-stream")
     stream = stream_state.stream_table(spark, tables_dir, "readings")
     q = stream_forecast.start_forecast_stream(stream, f"{tables_dir.rstrip('/')}/models.parquet",
-                                              f"{base}/forecasts", f"{base}/state", f"{base}/checkpoint",
+                                              f"{base}/forecasts", f"{base}/recent", f"{base}/checkpoint",
                                               trigger=trigger)
     stream_ingest.run_until_done([q])
     return stream_forecast.last_forecasts(spark, f"{base}/forecasts")
@@ -462,9 +462,9 @@ def stream_latest_forecast(spark, tables_dir, run_path: str | None = None, trigg
     """Each machine's newest forecast, kept while the forecast log streams in."""
     base = run_path or new_work_path(configure(spark), "latest-forecast")
     stream = stream_state.stream_table(spark, tables_dir, "forecast_log")
-    q = stream_latest.start_latest_forecast(stream, f"{base}/state", f"{base}/checkpoint", trigger=trigger)
+    q = stream_latest.start_latest_forecast(stream, f"{base}/checkpoint", trigger=trigger)
     stream_ingest.run_until_done([q])
-    return stream_latest.read_latest(spark, f"{base}/state")
+    return stream_latest.read_latest(spark, f"{base}/checkpoint")
 
 
 def stream_range_anomaly(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW,
@@ -472,9 +472,9 @@ def stream_range_anomaly(spark, tables_dir, run_path: str | None = None, trigger
     """Out-of-range flags kept up to date while the forecast log streams in."""
     base = run_path or new_work_path(configure(spark), "range-anomaly")
     stream = stream_state.stream_table(spark, tables_dir, "forecast_log")
-    q = stream_latest.start_latest_forecast(stream, f"{base}/state", f"{base}/checkpoint", trigger=trigger)
+    q = stream_latest.start_latest_forecast(stream, f"{base}/checkpoint", trigger=trigger)
     stream_ingest.run_until_done([q])
-    return stream_latest.range_anomalies(spark, f"{base}/state", threshold)
+    return stream_latest.range_anomalies(spark, f"{base}/checkpoint", threshold)
 
 
 def stream_hourly_means(spark, tables_dir, run_path: str | None = None, trigger=AVAILABLE_NOW,

@@ -1,47 +1,73 @@
 """Keyed upsert of each machine's newest forecast while the forecast log streams in.
 
-"Keep the newest issue per machine" is an idempotent merge, so the table is
-kept with ``MergeState``: replays, copies and issues arriving out of order
-never replace a newer issue with an older one.
+Spark's state store holds one entry per machine: the rows of its newest issue. A trigger
+touches only the machines that it brings rows for, and replays, copies and issues arriving
+out of order never replace a newer issue with an older one. The state itself is the table:
+``read_latest`` reads it from the stream's checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from fleetcast.operators.anomaly import detect_range_anomaly
-from fleetcast.operators.report import latest_issue
-from fleetcast.streaming.state import MergeState
+from fleetcast.schema import FORECAST_LOG_DDL, KEY
+from fleetcast.streaming.state import keyed_stream, path_exists, read_state, rows_of
 
-LOG_DDL = ("workspace_id string, issued_at timestamp, model_version timestamp, step int, channel string, "
-           "yhat_scaled double, anomaly_score double, alert string")
+ISSUE_DDL = FORECAST_LOG_DDL.removeprefix(f"{KEY} string, ")
+ISSUE_COLUMNS = [c.split()[0] for c in ISSUE_DDL.split(", ")]
 
 
-def latest_state(spark: SparkSession, state_path: str, columns=None) -> MergeState:
-    def merge(df: DataFrame) -> DataFrame:
-        return latest_issue(df).select(*(columns or df.columns))
+def newest_issue(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows[rows["issued_at"] == rows["issued_at"].max()].drop_duplicates()
 
-    return MergeState(spark, state_path, merge, lambda: spark.createDataFrame([], LOG_DDL))
 
+class NewestIssue(StatefulProcessor):
+    """Keeps a machine's newest issue; machines without a new one for ``expiry`` are forgotten."""
 
-def start_latest_forecast(log_stream: DataFrame, state_path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each micro-batch of forecast-log rows into the latest-issue table."""
-    spark = log_stream.sparkSession
-    state = latest_state(spark, state_path, log_stream.columns)
+    def __init__(self, expiry: timedelta | None):
+        self.expiry = expiry
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        ttl = int(self.expiry.total_seconds() * 1000) if self.expiry else None
+        self.issue = handle.getListState("issue", ISSUE_DDL, ttl)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        state.update(batch, batch_id)
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        newest = None
+        for part in rows:  # A large backlog arrives in parts, of which only the newest issue is held.
+            part = newest_issue(part[ISSUE_COLUMNS])
+            newest = part if newest is None else newest_issue(pd.concat([newest, part]))
+        stored = pd.DataFrame(list(self.issue.get()), columns=ISSUE_COLUMNS)
+        if stored.empty or newest["issued_at"].iloc[0] >= stored["issued_at"].iloc[0]:
+            both = newest if stored.empty else newest_issue(pd.concat([stored, newest]))
+            self.issue.put(rows_of(both))
+        yield pd.DataFrame({KEY: [key[0]]})
 
-    writer = log_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    def close(self) -> None:
+        pass
+
+
+def start_latest_forecast(log_stream: DataFrame, checkpoint: str, expiry: timedelta | None = None,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Keep the newest issue of every machine in the state of the stream at ``checkpoint``."""
+    touched = keyed_stream(log_stream.select(KEY, *ISSUE_COLUMNS), NewestIssue(expiry), f"{KEY} string", expiry)
+    writer = touched.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def read_latest(spark: SparkSession, state_path: str) -> DataFrame:
-    return latest_state(spark, state_path).current()
+def read_latest(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Each machine's newest issue as of the last finished trigger; no rows before the first."""
+    if not path_exists(spark, f"{checkpoint}/commits/0"):
+        return spark.createDataFrame([], FORECAST_LOG_DDL)
+    return read_state(spark, checkpoint, "issue").select(f"key.{KEY}", "list_element.*")
 
 
-def range_anomalies(spark: SparkSession, state_path: str, threshold: float = 0.3) -> DataFrame:
+def range_anomalies(spark: SparkSession, checkpoint: str, threshold: float = 0.3) -> DataFrame:
     """Out-of-range flags of each machine's newest streamed issue."""
-    return detect_range_anomaly(read_latest(spark, state_path), threshold)
+    return detect_range_anomaly(read_latest(spark, checkpoint), threshold)

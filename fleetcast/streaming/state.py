@@ -1,19 +1,21 @@
-"""Helpers for streaming sources and idempotent, restartable ``foreachBatch`` state.
-
-Keyed state whose update is a merge that can be applied twice without
-changing the result (keep the newest issue per machine, keep the newest
-rows per machine) is stored as two alternating Parquet tables: batch ``n``
-reads table ``(n - 1) % 2`` and writes table ``n % 2``. Replaying batch
-``n`` after a failure reads the same input and rewrites the same output,
-and readers merge both tables, so the visible state is always complete.
+"""Helpers for streaming sources and for state that survives restarts.
+
+State per machine lives in Spark's state store, where a trigger reads and writes only the
+machines it has rows for. Totals over all machines are kept as versioned Parquet tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+from fleetcast.schema import KEY
+
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -53,40 +55,27 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-class MergeState:
-    """Two-slot Parquet state for idempotent merges inside ``foreachBatch``."""
+def keyed_stream(rows: DataFrame, processor: StatefulProcessor, ddl: str, expiry: timedelta | None) -> DataFrame:
+    """Run ``processor`` per machine over streamed ``rows``, its state in Spark's state store.
 
-    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame],
-                 empty: Callable[[], DataFrame]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.merge = merge
-        self.empty = empty
+    With ``expiry`` Spark also runs triggers without new rows, to clear old state. Leave it out
+    for runs that end when the input does: they would never end.
+    """
+    rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB)
+    return rows.where(F.col(KEY).isNotNull()).groupBy(KEY).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=ddl, outputMode="Update",
+        timeMode="ProcessingTime" if expiry else "None")
 
-    def _slot(self, batch_id: int) -> str:
-        return f"{self.root}/slot={batch_id % 2}"
 
-    def _read_slot(self, path: str) -> DataFrame | None:
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
-            return self.spark.read.parquet(path)
-        return None
+def read_state(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
+    """The entries of one state variable after the last finished trigger."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB)
+    return spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
 
-    def current(self) -> DataFrame:
-        """The merged state of both slots."""
-        parts = [df for df in (self._read_slot(f"{self.root}/slot=0"), self._read_slot(f"{self.root}/slot=1"))
-                 if df is not None]
-        if not parts:
-            return self.empty()
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self.merge(merged)
-
-    def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge ``batch`` into the state left by batch ``batch_id - 1`` and store it."""
-        prev = self._read_slot(self._slot(batch_id - 1)) if batch_id > 0 else None
-        combined = batch if prev is None else prev.unionByName(batch)
-        new = self.merge(combined)
-        new.write.mode("overwrite").parquet(self._slot(batch_id))
-        return self.spark.read.parquet(self._slot(batch_id))
+
+def rows_of(frame: pd.DataFrame) -> list[tuple]:
+    """Rows as plain values that the state store takes; missing ones become null."""
+    return [tuple(None if pd.isna(v) else v for v in row) for row in frame.astype(object).itertuples(index=False)]
 
 
 class VersionedState:

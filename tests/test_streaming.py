@@ -3,6 +3,8 @@
 import random
 from datetime import timedelta
 
+import pytest
+
 from builders import AS_OF, LOG_DDL, MODELS_DDL, model, readings, series_rows
 from fleetcast.operators.report import latest_forecast
 from fleetcast.streaming import hourly, ingest, latest, state
@@ -28,13 +30,12 @@ def test_latest_forecast_stream_equals_batch_after_restart(spark, scratch):
     half = len(rows) // 2
     _append(spark.createDataFrame(rows[:half], LOG_DDL), src)
     stream = spark.readStream.schema(log.schema).parquet(src)
-    q = latest.start_latest_forecast(stream, f"{scratch}/state", f"{scratch}/ck", trigger=ONCE)
+    q = latest.start_latest_forecast(stream, f"{scratch}/ck", trigger=ONCE)
     ingest.run_until_done([q])
     _append(spark.createDataFrame(rows[half:], LOG_DDL), src)
-    q = latest.start_latest_forecast(spark.readStream.schema(log.schema).parquet(src), f"{scratch}/state",
-                                     f"{scratch}/ck", trigger=ONCE)
+    q = latest.start_latest_forecast(spark.readStream.schema(log.schema).parquet(src), f"{scratch}/ck", trigger=ONCE)
     ingest.run_until_done([q])
-    got = sorted(tuple(r) for r in latest.read_latest(spark, f"{scratch}/state").collect())
+    got = sorted(tuple(r) for r in latest.read_latest(spark, f"{scratch}/ck").collect())
     want = sorted(tuple(r) for r in latest_forecast(log).collect())
     assert got == want
 
@@ -111,3 +112,24 @@ def test_a_running_forecaster_uses_a_later_model_with_a_longer_context(spark, sc
     want = forecast_fleet(df, spark.read.parquet(registry), AS_OF)
     cells = lambda rows: sorted((r["step"], r["channel"], round(r["yhat"], 9)) for r in rows.collect())
     assert cells(got) == cells(want) and len(cells(got)) == 18
+
+
+@pytest.mark.parametrize("triggers", [1, 2, 10])
+def test_forecasts_do_not_depend_on_the_triggers(spark, scratch, triggers):
+    from fleetcast.operators.forecast import forecast_fleet
+    from fleetcast.streaming.forecast import last_forecasts, start_forecast_stream
+
+    # "steady" can be forecast; "restarted" could be until three readings came hours later.
+    early = series_rows("restarted", 30, end=AS_OF - timedelta(hours=5), start_seq=1000)
+    rows = early + series_rows("steady", 30, value=lambda i: i % 7) + series_rows("restarted", 3, start_seq=2000)
+    df, src = readings(spark, rows), f"{scratch}/readings"
+    for k in range(triggers):
+        _append(readings(spark, rows[k * len(rows) // triggers:(k + 1) * len(rows) // triggers]), src)
+    models = spark.createDataFrame([model(m, AS_OF - timedelta(days=1), C=20, H=3) for m in ("steady", "restarted")], MODELS_DDL)
+    _append(models, f"{scratch}/models")
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    ingest.run_until_done([start_forecast_stream(stream, f"{scratch}/models", f"{scratch}/out", f"{scratch}/recent",
+                                                 f"{scratch}/ck", trigger=ONCE)])
+    cells = lambda rows: sorted((r["workspace_id"], r["step"], r["channel"], round(r["yhat"], 9)) for r in rows.collect())
+    got = cells(last_forecasts(spark, f"{scratch}/out"))
+    assert got == cells(forecast_fleet(df, models, AS_OF)) and {r[0] for r in got} == {"steady"}
