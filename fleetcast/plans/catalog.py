@@ -228,11 +228,11 @@ def anomaly_severity(spark, tables_dir):
 
 
 def log_anomalies(spark, tables_dir, threshold: float = 0.3, log_path: str | None = None):
-    """Append this issue's anomaly records to the anomaly log and return them."""
-    records = anomaly.anomaly_records(_log(spark, tables_dir), _readings(spark, tables_dir),
-                                      _models(spark, tables_dir), threshold)
+    """Record the latest issues' anomalies in the anomaly log, in place of earlier ones, and return them."""
+    log = _log(spark, tables_dir)
+    records = anomaly.anomaly_records(log, _readings(spark, tables_dir), _models(spark, tables_dir), threshold)
     path = log_path or stable_work_path(spark, "anomaly-log", tables_dir)
-    return anomaly.append_anomalies(records, path)
+    return anomaly.record_anomalies(records, report.latest_issue(log).select(KEY, "issued_at"), path)
 
 
 def anomaly_retention(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 90, log_path: str | None = None):
@@ -394,15 +394,18 @@ def monitor_fleet(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=SERVE_LOOKBAC
     """One monitoring cycle: store scored forecasts and flagged channels, and return the forecasts.
 
     The forecasts join the log at ``log_path``, which ``monitored_log`` reads for the reports;
-    running a cycle again replaces its forecasts. Flagged channels join the anomaly log.
+    running a cycle again replaces its forecasts. Flagged channels join the anomaly log likewise.
     """
     readings, models = _readings(spark, tables_dir), _models(spark, tables_dir)
     log = log_path or stable_work_path(spark, "monitored-forecasts", tables_dir)
     cycle = as_of.strftime("%Y%m%dT%H%M%S.%f")
     store.write_part(monitor.monitor_cycle(readings, models, as_of, lookback), log, cycle)
     stored = store.read_part(spark, log, cycle, FORECAST_LOG_DDL)
-    anomaly.append_anomalies(anomaly.anomaly_records(stored, readings, models),
-                             anomaly_path or stable_work_path(spark, "monitored-anomalies", tables_dir))
+    anomalies = anomaly_path or stable_work_path(spark, "monitored-anomalies", tables_dir)
+    # Machines of an earlier run of this cycle count too, even if they get no forecast now.
+    before = anomaly.read_log(spark, anomalies).where(F.col("detected_at") == F.lit(as_of))
+    issues = stored.select(KEY, "issued_at").union(before.select(KEY, "detected_at"))
+    anomaly.record_anomalies(anomaly.anomaly_records(stored, readings, models), issues, anomalies)
     return stored
 
 

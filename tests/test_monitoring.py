@@ -1,9 +1,12 @@
 """Monitoring cycles reach the reports; validation details agree with the fleet's errors."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from builders import readings
 from fleetcast.operators import anomaly, report
 from fleetcast.plans import catalog
 from fleetcast.sources.tables import read_table
@@ -41,16 +44,48 @@ def test_reports_read_a_monitoring_cycle_and_repeating_it_adds_nothing(spark, ta
     assert stored.count() == anomaly.detect_range_anomaly(log).where("flagged").count()
 
 
+def record(records, path, issues=None):
+    issues = records if issues is None else issues
+    return anomaly.record_anomalies(records, issues.select("workspace_id", F.col("detected_at").alias("issued_at")), path)
+
+
+def test_running_an_issue_again_leaves_only_its_new_records(spark, scratch):
+    ddl = ", ".join(c for c in anomaly.STORED_DDL.split(", ") if "anomaly_id" not in c)
+    logged = lambda *rows: spark.createDataFrame(
+        [(AS_OF, m, c, actual, 1.0, abs(actual - 1), None, "Low") for m, c, actual in rows], ddl)
+    values = lambda df: {(r["workspace_id"], r["channel"], r["actual"]) for r in df.collect()}
+    first = logged(("a", "current", 2.0), ("a", "tempA", 3.0), ("b", "current", 4.0))
+    assert len(values(record(first, scratch))) == 3
+    # Machine a is run again: one value changed, the other channel is no longer flagged.
+    assert values(record(logged(("a", "current", 9.0)), scratch)) == {("a", "current", 9.0)}
+    assert values(anomaly.read_log(spark, scratch)) == {("a", "current", 9.0), ("b", "current", 4.0)}
+    assert record(logged(), scratch, issues=first.where("workspace_id = 'b'")).count() == 0
+    assert values(anomaly.read_log(spark, scratch)) == {("a", "current", 9.0)}
+
+
+def test_readings_before_an_issue_are_searched_backwards(spark):
+    rng = random.Random(2)
+    rows = [(m, AS_OF - timedelta(minutes=rng.randrange(60 * 24 * days)), i * 100 + k, 1.0)
+            for i, (m, days) in enumerate([("busy", 1), ("slow", 12), ("old", 60), ("few", 30)])
+            for k in range(3 if m == "few" else 80)]
+    issued = {"busy": AS_OF, "slow": AS_OF - timedelta(days=2), "old": AS_OF, "few": AS_OF}
+    issues = spark.createDataFrame(list(issued.items()), "workspace_id string, issued_at timestamp")
+    found = anomaly.readings_before_issue(readings(spark, rows + rows[:50]), issues, 20).collect()
+    want = {m: sorted((r[1:3] for r in rows if r[0] == m and r[1] < t), reverse=True)[:20] for m, t in issued.items()}
+    assert {m: [(r["ts"], r["seq"]) for r in sorted(found, key=lambda r: r["rn"]) if r["workspace_id"] == m]
+            for m in issued} == want
+
+
 def test_retention_prunes_the_log_that_monitoring_writes(spark, tables, scratch):
     path = f"{scratch}/pruned-log"
     ddl = anomaly.STORED_DDL.removeprefix("anomaly_id bigint, ")
     logged = lambda day: spark.createDataFrame([(day, "m", "current", 2.0, 1.0, 1.0, 100.0, "High")], ddl)
     old, new = datetime(2026, 8, 1), datetime(2026, 11, 30)
     for day in (old, new, new):
-        assert anomaly.append_anomalies(logged(day), path).count() == 1
+        assert record(logged(day), path).count() == 1
     assert anomaly.read_log(spark, path).count() == 2
     assert catalog.anomaly_retention(spark, tables, AS_OF, log_path=path).count() == 1
-    assert anomaly.append_anomalies(logged(new), path).count() == 1
+    assert record(logged(new), path).count() == 1
     kept = anomaly.read_log(spark, path)
     assert [r["day"] for r in kept.selectExpr("string(date(detected_at)) day").collect()] == ["2026-11-30"]
     assert anomaly.anomaly_report(kept, AS_OF).first()["high"] == 1
