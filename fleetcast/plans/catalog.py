@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import names
 from fleetcast.functions.names import display_name as display_name_expr
-from fleetcast.operators import (anomaly, drift, evaluate, forecast, monitor, patch_linear, points, prepare, registry,
-                                 report, train)
+from fleetcast.operators import (anomaly, condition, daily, drift, evaluate, forecast, monitor, patch_linear, points,
+                                 prepare, promote, registry, report, train)
 from fleetcast.operators import series as series_ops
 from fleetcast.sources import artifacts, messages, store
 from fleetcast.streaming import forecast as stream_forecast
@@ -379,6 +379,36 @@ def training_summary(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOK
     return train.summarize(retrain_all(spark, tables_dir, as_of, lookback, config))
 
 
+def promote_models(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK, config=None,
+                   models_path: str | None = None, work_path: str | None = None):
+    """Retrain every machine and put the new model into service only where it forecasts better.
+
+    Winners join the registry at ``models_path``. Without one, a new registry is begun under the
+    work folder with all models of the store.
+    """
+    readings, models = _readings(spark, tables_dir), _models(spark, tables_dir)
+    base = work_path or new_work_path(spark, "promotion")
+    if models_path is None:
+        models_path = f"{base}/models"
+        models.write.parquet(models_path)
+    return promote.promote_models(readings, models, models_path, base, as_of, lookback, config)
+
+
+# --- condition of machines and daily statistics ------------------------------------------------
+
+def fault_incidents(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK, max_gap: timedelta = timedelta(seconds=60)):
+    return condition.fault_incidents(_readings(spark, tables_dir), as_of, lookback, max_gap)
+
+
+def sensor_drift(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK, recent: timedelta = timedelta(hours=168)):
+    return condition.sensor_drift(_readings(spark, tables_dir), as_of, lookback, recent)
+
+
+def daily_channel_stats(spark, tables_dir, path: str | None = None):
+    """Add the store's readings to the daily statistics at ``path`` and return them."""
+    return daily.add_readings(_readings(spark, tables_dir), path or new_work_path(configure(spark), "daily-statistics"))
+
+
 # --- serving cycle and streams --------------------------------------------------------------
 
 def forecast_fleet(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=SERVE_LOOKBACK,
