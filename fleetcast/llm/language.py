@@ -24,8 +24,10 @@ from fleetcast.llm.bpe import read_ranks
 from fleetcast.llm.common import WorkTables, crc_bucket, prepare, raw_texts
 
 LETTERS = r"\p{L}+"
-#: Longest piece and longest run of letters scored as one word, in bytes; longer runs are cut.
-PIECE_BYTES, WORD_BYTES = 6, 48
+#: Most pieces have up to so many bytes; these are looked up at every place of a word at once.
+SHORT_BYTES = 6
+#: Words of more bytes are scored one by one, in training cut into parts of this length.
+WORD_BYTES = 48
 #: Words scored together; bounds the forward table.
 CHUNK = 20_000
 #: Training uses about this many labelled texts per language, chosen by a hash of their key.
@@ -33,85 +35,137 @@ FIT_TEXTS = 600
 EM_ROUNDS = 2
 #: Distinct words after which a block of documents is scored.
 BLOCK_DISTINCT = 300_000
+#: Words in all, likewise.
+BLOCK_WORDS = 5_000_000
 
 
 class Pieces:
-    """The vocabulary's lower-case pieces, found by a rolling hash of their bytes."""
+    """The vocabulary's lower-case pieces of all lengths, found by a rolling hash of their bytes."""
 
     def __init__(self, vocabulary: list[bytes]):
-        self.tokens = sorted({t for t in vocabulary if len(t) <= PIECE_BYTES and (len(t) == 1 or t == t.lower())})
+        self.tokens = sorted({t for t in vocabulary if len(t) == 1 or t == t.lower()})
         self.factor = np.uint64(0x9E3779B97F4A7C15)
-        keys = np.array([self._hash(t) for t in self.tokens], np.uint64)
-        order = np.argsort(keys)
-        self.keys, self.ids = keys[order], order.astype(np.int32)
-
-    def _hash(self, token: bytes) -> int:
-        value = 0
-        for byte in token:
-            value = (value * int(self.factor) + byte + 1) % 2**64
-        return value
-
-    def matches(self, flat: np.ndarray) -> np.ndarray:
-        """For each position and length, the piece that starts there, or the number of pieces."""
-        found = np.full((PIECE_BYTES, len(flat)), len(self.tokens), np.int32)
-        value = np.zeros(len(flat), np.uint64)
-        for k in range(PIECE_BYTES):
-            size = len(flat) - k
-            if size <= 0:
-                break
-            value = value[:size] * self.factor + flat[k:].astype(np.uint64) + np.uint64(1)
-            at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-            found[k, :size] = np.where(self.keys[at] == value, self.ids[at], len(self.tokens))
-        return found
-
-
-def word_bytes(word: str) -> list[bytes]:
+        levels: list[dict[int, int]] = []
+        for i, token in enumerate(self.tokens):
+            value = 0
+            for k, byte in enumerate(token):
+                value = (value * int(self.factor) + byte + 1) % 2**64
+                if k == len(levels):
+                    levels.append({})
+                levels[k].setdefault(value, -1)
+            levels[len(token) - 1][value] = i
+        #: For each length, the hashes of all beginnings of pieces, and the piece that ends there or -1.
+        self.levels = [(np.array(sorted(x), np.uint64), np.array([x[v] for v in sorted(x)], np.int32)) for x in levels]
+
+    def matches(self, flat: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the places where a piece of that length starts, and the pieces."""
+        at, value = np.arange(len(flat)), np.zeros(len(flat), np.uint64)
+        for k, (keys, ids) in enumerate(self.levels):
+            open_ = at + k < len(flat)
+            at, value = at[open_], value[open_]
+            value = value * self.factor + flat[at + k].astype(np.uint64) + np.uint64(1)
+            place = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
+            begun = keys[place] == value  # Only beginnings of pieces are followed further.
+            at, value, found = at[begun], value[begun], ids[place[begun]]
+            whole = found >= 0
+            yield k + 1, at[whole], found[whole]
+
+
+def word_parts(word: str) -> list[bytes]:
     """A word with its leading space, in parts of bounded length."""
     raw = b" " + word.encode()
     return [raw[i:i + WORD_BYTES] for i in range(0, len(raw), WORD_BYTES)]
 
 
+def score_long(word: bytes, pieces: Pieces, table: np.ndarray) -> np.ndarray:
+    """Log-probability of one long word in each language. The forward state is rescaled as it shrinks."""
+    ends: list[list[tuple[int, int]]] = [[] for _ in range(len(word) + 1)]
+    for k, at, ids in pieces.matches(np.frombuffer(word, np.uint8)):
+        for start, piece in zip(at.tolist(), ids.tolist()):
+            ends[start + k].append((start, piece))
+    reach = len(pieces.levels)
+    alpha, scale = np.zeros((len(word) + 1, table.shape[1])), np.zeros(table.shape[1])
+    alpha[0] = 1.0
+    for j in range(1, len(word) + 1):
+        for start, piece in ends[j]:
+            alpha[j] += alpha[start] * table[piece]
+        if j % 16 == 0:
+            recent = alpha[max(0, j - reach):j + 1]
+            top = recent.max(axis=0)
+            recent /= top
+            scale += np.log(top)
+    return np.log(alpha[-1]) + scale
+
+
 def forward(words: list[bytes], pieces: Pieces, probs: np.ndarray,
             weights: np.ndarray | None = None) -> np.ndarray:
     """Log-probability of each word in each language, summed over all segmentations.
 
     ``probs`` is (pieces, languages). With ``weights`` (words, languages) it returns
-    expected piece counts instead, weighted by each word's count.
+    expected piece counts instead, weighted by each word's count; no word may then have
+    more than ``WORD_BYTES``.
     """
     languages = probs.shape[1]
     table = np.vstack([probs, np.zeros(languages)])
     out = np.zeros((len(words), languages)) if weights is None else np.zeros_like(table)
-    sizes = np.array([len(w) for w in words])
+    sizes = np.array([len(w) for w in words], np.int64)
     ranked = np.argsort(-sizes, kind="stable")
-    for low in range(0, len(words), CHUNK):
+    long_words = int((sizes > WORD_BYTES).sum()) if weights is None else 0
+    for i in ranked[:long_words].tolist():
+        out[i] = score_long(words[i], pieces, table)
+    for low in range(long_words, len(words), CHUNK):
         rows = ranked[low:low + CHUNK]
         own = sizes[rows]
         longest = int(own[0])
         flat = np.frombuffer(b"".join(words[i] for i in rows.tolist()), np.uint8)
         starts = np.cumsum(own) - own
-        found = pieces.matches(flat)
+        # Short pieces as a table of all places; the rarer long ones as a list, in order of their ends.
+        found = np.full((SHORT_BYTES, len(flat)), len(table) - 1, np.int32)
+        word, rare = np.repeat(np.arange(len(rows)), own), []
+        for k, at, ids in pieces.matches(flat):
+            if k <= SHORT_BYTES:
+                found[k - 1, at] = ids
+                continue
+            begin = at - starts[word[at]]
+            inside = begin + k <= own[word[at]]
+            rare.append(np.stack([word[at], begin, begin + k, ids])[:, inside])
+        rare = np.concatenate([np.zeros((4, 0), np.int64), *rare], axis=1)
+        by_end = rare[:, np.argsort(rare[2], kind="stable")]
+        cuts = np.searchsorted(by_end[2], np.arange(longest + 2))
         alpha = np.zeros((longest + 1, len(rows), languages))
         alpha[0] = 1.0
         live = np.searchsorted(-own, -np.arange(longest + 1), side="right")  # words of at least j bytes
         for j in range(1, longest + 1):
             n = live[j]
-            for k in range(1, min(j, PIECE_BYTES) + 1):
+            for k in range(1, min(j, SHORT_BYTES) + 1):
                 alpha[j, :n] += alpha[j - k, :n] * table[found[k - 1, starts[:n] + j - k]]
+            w, begin, _, ids = by_end[:, cuts[j]:cuts[j + 1]]
+            np.add.at(alpha[j], w, alpha[begin, w] * table[ids])
         total = alpha[own, np.arange(len(rows))]
         if weights is None:
             out[rows] = np.log(total)
             continue
+        by_start = rare[:, np.argsort(rare[1], kind="stable")]
+        cuts = np.searchsorted(by_start[1], np.arange(longest + 2))
         beta = np.zeros_like(alpha)
         beta[own, np.arange(len(rows))] = weights[rows] / total
+
+        def expect(ids: np.ndarray, expected: np.ndarray) -> None:
+            for g in range(languages):
+                out[:, g] += np.bincount(ids, expected[:, g], minlength=len(table))
+
         for j in range(longest - 1, -1, -1):
-            for k in range(1, min(longest - j, PIECE_BYTES) + 1):
+            for k in range(1, min(longest - j, SHORT_BYTES) + 1):
                 n = live[j + k]
                 ids = found[k - 1, starts[:n] + j]
                 through = table[ids] * beta[j + k, :n]
                 beta[j, :n] += through
-                expected = alpha[j, :n] * through
-                for g in range(languages):
-                    out[:, g] += np.bincount(ids, expected[:, g], minlength=len(table))
+                expect(ids, alpha[j, :n] * through)
+            w, _, end, ids = by_start[:, cuts[j]:cuts[j + 1]]
+            if len(w):
+                through = table[ids] * beta[end, w]
+                np.add.at(beta[j], w, through)
+                expect(ids, alpha[j, w] * through)
     return out if weights is None else out[:-1]
 
 
@@ -138,7 +192,7 @@ def fit_language_model(docs: DataFrame, vocabulary: list[bytes], key: str, text:
         for batch in batches:
             found = Counter()
             for name, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found.update((at[name], part) for w in letters(x.lower()) for part in word_bytes(w))
+                found.update((at[name], part) for w in letters(x.lower()) for part in word_parts(w))
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([k[0] for k in found], pa.int32()), "word": pa.array([k[1] for k in found], pa.binary()),
                 "n": pa.array(list(found.values()), pa.int64())})
@@ -191,10 +245,7 @@ def identify_languages(docs: DataFrame, training: DataFrame, rank_file: str, key
         pieces, table = model.value
 
         def finish(keys: list[pa.Array], seen: dict[str, int], numbers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            parts = [word_bytes(w) for w in seen]
-            scored = forward([p for ps in parts for p in ps], pieces, table)
-            owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-            words = np.stack([np.bincount(owner, scored[:, g], minlength=len(parts)) for g in range(len(languages))], axis=1)
+            words = forward([b" " + w.encode() for w in seen], pieces, table)
             done = 0
             for column in keys:
                 names, scores = [], []
@@ -214,17 +265,18 @@ def identify_languages(docs: DataFrame, training: DataFrame, rank_file: str, key
         def fresh():
             return [], defaultdict(count().__next__), []
 
-        keys, seen, numbers = fresh()
+        (keys, seen, numbers), held = fresh(), 0
         for batch in batches:
             keys.append(batch.column(0))
             numbers += [np.fromiter(map(seen.__getitem__, letters(x.decode().lower()) if languages else ()), np.int32)
                         for x in raw_texts(batch.column(1))]
-            if len(seen) >= BLOCK_DISTINCT:
+            held += sum(map(len, numbers[-batch.num_rows:]))
+            if len(seen) >= BLOCK_DISTINCT or held >= BLOCK_WORDS:
                 yield from finish(keys, seen, numbers)
-                keys, seen, numbers = fresh()
+                (keys, seen, numbers), held = fresh(), 0
         if keys and seen:
             yield from finish(keys, seen, numbers)
-        elif keys:
+        else:
             for column in keys:
                 yield pa.RecordBatch.from_arrays([column, pa.array(["und"] * len(column), pa.string()),
                                                   pa.array([0.0] * len(column), pa.float64())],

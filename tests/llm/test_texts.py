@@ -67,16 +67,30 @@ def test_languages_are_told_apart(make_docs, odd_texts, rank_file):
 
 
 def test_forward_sums_all_segmentations():
-    pieces = language.Pieces([b"a", b"b", b"ab", b"ba", b"aba"])
+    pieces = language.Pieces([b"a", b"b", b"ab", b"ba", b"aba", b"abababab", b"babababababa", b"B"])
     probs = np.random.default_rng(1).random((len(pieces.tokens), 2)) / 5
 
-    def total(word):
-        if not word:
-            return np.ones(2)
-        return sum((probs[i] * total(word[len(t):]) for i, t in enumerate(pieces.tokens) if word.startswith(t)), np.zeros(2))
-
-    words = [b"a", b"abab", b"babaab", b"b"]
-    assert np.allclose(np.exp(language.forward(words, pieces, probs)), [total(w) for w in words])
+    def totals(word):
+        """Probability of each beginning of the word, by the definition."""
+        sums = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum((sums[end - len(t)] * probs[i] for i, t in enumerate(pieces.tokens) if word[:end].endswith(t)), np.zeros(2)))
+        return sums
+
+    words = [b"a", b"abab", b"babaab", b"b", b"ab" * 20, b"ab" * 24 + b"a", b"babb" * 30]  # The last two are long words.
+    assert np.allclose(language.forward(words, pieces, probs), [np.log(totals(w)[-1]) for w in words])
+    assert np.isfinite(language.forward([b"ab" * 20_000], pieces, probs)).all()
+    # Expected counts: each piece at each place, weighted by its share of all segmentations.
+    want = np.zeros_like(probs)
+    for word in words[:5]:
+        ahead, behind = totals(word), [np.zeros(2) for _ in word] + [np.ones(2)]
+        for at in range(len(word) - 1, -1, -1):
+            behind[at] = sum((probs[i] * behind[at + len(t)] for i, t in enumerate(pieces.tokens) if word[at:].startswith(t)), np.zeros(2))
+        for at in range(len(word)):
+            for i, t in enumerate(pieces.tokens):
+                if word[at:].startswith(t):
+                    want[i] += ahead[at] * probs[i] * behind[at + len(t)] / ahead[-1]
+    assert np.allclose(language.forward(words[:5], pieces, probs, np.ones((5, 2))), want)
 
 
 def test_katz_sums_to_one_and_counts_repeats(spark, make_docs, odd_texts, monkeypatch):
