@@ -30,7 +30,9 @@ BLOCKS = 8
 #: Benchmark text sent to the tasks at once; a larger benchmark is searched in several passes.
 SLICE_BYTES = 8_000_000
 
-WORDS = re.compile(r"\w+").findall
+#: Scripts written without spaces (Thai to Khmer, kana, Han): each of their letters is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+").findall
 MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -56,19 +58,31 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 
 
 class ItemIndex:
-    """Fingerprints and shingles of benchmark items, for one slice of the benchmark."""
+    """Fingerprints and shingles of benchmark items, for one slice of the benchmark.
 
-    def __init__(self, items: list[tuple[object, str]]):
+    Items of fewer words than a shingle are one shorter shingle each, so they are found word
+    for word; without ``short`` they are left out.
+    """
+
+    def __init__(self, items: list[tuple[object, str]], short: bool = True):
         words = {i: WORDS(text.lower()) for i, (_, text) in enumerate(items) if text}
-        words = {i: w for i, w in words.items() if len(w) >= SHINGLE}
+        words = {i: w for i, w in words.items() if len(w) >= (1 if short else SHINGLE)}
         self.vocabulary = {w: k for k, w in enumerate(sorted({w for ws in words.values() for w in ws}), 1)}
         self.values = np.random.default_rng(13).integers(1, 2**63, len(self.vocabulary) + 1, np.uint64)
-        self.keys, self.shingles, prints = [], [], []
+        self.keys, self.short_keys, self.shingles, prints = [], [], [], []
+        self.short: dict[tuple[int, ...], list[int]] = {}
         for i, ws in words.items():
+            if len(ws) < SHINGLE:
+                self.short.setdefault(tuple(self.vocabulary[w] for w in ws), []).append(len(self.short_keys))
+                self.short_keys.append(items[i][0])
+                continue
             hashes = shingle_hashes(self.values[[self.vocabulary[w] for w in ws]])
             self.keys.append(items[i][0])
             self.shingles.append(Counter(hashes.tolist()))
             prints.append(simhash(hashes))
+        # Short items are numbered after the others.
+        self.short = {ws: [len(self.keys) + n for n in found] for ws, found in self.short.items()}
+        self.keys += self.short_keys
         self.prints = np.array(prints, np.uint64)
         by_size: dict[int, set[int]] = {}
         for shingles in self.shingles:
@@ -94,6 +108,19 @@ class ItemIndex:
         """Best window of each item found: similarity, first word, words."""
         words = WORDS(text.lower())
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
+        return self.search_short(ids) | self.search_long(words, ids)
+
+    def search_short(self, ids: np.ndarray) -> dict[int, tuple[float, int, int]]:
+        """First place of each short item."""
+        best: dict[int, tuple[float, int, int]] = {}
+        for n in {len(ws) for ws in self.short}:
+            heads = np.array(sorted({ws[0] for ws in self.short if len(ws) == n}))
+            for start in np.flatnonzero(np.isin(ids[:max(0, len(ids) - n + 1)], heads)).tolist():
+                for item in self.short.get(tuple(ids[start:start + n].tolist()), ()):
+                    best.setdefault(item, (1.0, start, n))
+        return best
+
+    def search_long(self, words: list[str], ids: np.ndarray) -> dict[int, tuple[float, int, int]]:
         size = len(ids) - SHINGLE + 1
         if size <= 0 or not self.by_size:
             return {}
@@ -153,8 +180,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """``doc_id, item_id, similarity, first_word, n_words``: the best window for each item found in a document.
 
     Words are lower-case runs of letters and digits, so case and punctuation do not
-    matter. Items of fewer than five words have no shingle and match nothing; so do null
-    and empty texts.
+    matter; in scripts without spaces every letter is a word. Items of fewer than five words
+    must occur word for word. Null and empty texts match nothing.
     """
     spark = prepare(docs.sparkSession)
     types = docs.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType.simpleString()
@@ -184,14 +211,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark passage; columns stay the same."""
+    """``docs`` without the rows that hold a benchmark passage; columns stay the same.
+
+    Items of fewer than five words drop nothing: most texts that hold them say so by chance.
+    """
     spark = prepare(docs.sparkSession)
     name = free_name(docs.columns, "leaked")
     for items in item_slices(benchmark, item_text, item_text):
         shared = spark.sparkContext.broadcast(items)
 
         def make(shared=shared):
-            index = ItemIndex(shared.value)
+            index = ItemIndex(shared.value, short=False)
             return lambda column: [pa.array([bool(index.search(x.decode())) for x in raw_texts(column)], pa.bool_())]
 
         docs = add_columns(docs, text, f"`{name}` boolean", make).where(~F.col(name)).drop(name)

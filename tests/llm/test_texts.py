@@ -127,6 +127,28 @@ def test_benchmark_passages_are_found(spark, make_docs, odd_texts):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
 
 
+def test_short_items_and_scripts_without_spaces(spark, make_docs):
+    # Brute force: every window of an item's length, by the definition. All texts are made up.
+    rng = random.Random(9)
+    words = ["red", "blue", "green", "one", "two"]
+    items = [(0, "red blue"), (1, "Green!"), (2, "one two, one two"), (3, "今日は天気がとても良いです"), (4, "two two two one red blue")]
+    texts = [" ".join(rng.choice(words[:2 + k % 4]) for _ in range(12)) for k in range(60)]
+    texts += ["昨日雨。今日は天気がとても良いです。明日", "今日は雨", "one Two one two"]
+
+    def leaks(text, item):
+        have, want = decontaminate.WORDS(text.lower()), decontaminate.WORDS(item.lower())
+        size = min(5, len(want))
+        grams = lambda ws: Counter(tuple(ws[i:i + size]) for i in range(len(ws) - size + 1))
+        windows = [have[i:i + len(want)] for i in range(max(1, len(have) - len(want) + 1))]
+        return any(decontaminate.weighted_similarity(grams(w), grams(want)) >= 0.8 for w in windows)
+
+    docs, benchmark = make_docs(texts), spark.createDataFrame(items, "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {(d, i) for d, text in enumerate(texts) for i, item in items if leaks(text, item)}
+    assert {i for _, i in found} >= {0, 1, 2, 3} and (60, 3) in found and (61, 3) not in found
+    assert decontaminate.drop_leaked(docs, benchmark.where("item_id < 3")).count() == len(texts)
+
+
 def test_licence_sentences_and_rules(make_docs, odd_texts):
     apache = ("Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in compliance "
               "with the License.\n * You may obtain a copy of the License at x.org\n * Unless required by applicable law or agreed "
