@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import names
 from fleetcast.functions.names import display_name as display_name_expr
-from fleetcast.operators import (anomaly, condition, daily, drift, evaluate, forecast, monitor, patch_linear, points,
-                                 prepare, promote, registry, report, train)
+from fleetcast.operators import (anomaly, condition, daily, drift, evaluate, forecast, intervals, monitor, patch_linear,
+                                 points, prepare, promote, registry, report, train)
 from fleetcast.operators import series as series_ops
 from fleetcast.sources import artifacts, messages, store
 from fleetcast.streaming import forecast as stream_forecast
@@ -400,6 +400,10 @@ def fault_incidents(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKB
     return condition.fault_incidents(_readings(spark, tables_dir), as_of, lookback, max_gap)
 
 
+def forecast_intervals(spark, tables_dir, share: float = 0.9):
+    return intervals.forecast_intervals(read_table(configure(spark), tables_dir, "forecast_history"), _readings(spark, tables_dir), share)
+
+
 def sensor_drift(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK, recent: timedelta = timedelta(hours=168)):
     return condition.sensor_drift(_readings(spark, tables_dir), as_of, lookback, recent)
 
