@@ -3,6 +3,9 @@
 ``run(spark, tables_dir)`` applies all stages to the ``documents`` table of a folder that
 also holds ``labels`` and ``benchmark``. All stages but the last keep the columns of
 ``documents``.
+
+Null and empty texts pass every filter, as nothing speaks against them, but count as copies
+of each other, so one of them stays. Repeated rows are copies too. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -52,7 +55,9 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of ``tables_dir``."""
     tables = WorkTables(prepare(spark), "pipeline")
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs, read = spark.read.parquet(f"{tables_dir}/documents.parquet"), []
     for _, stage in STAGES:
         docs = tables.put(stage(spark, docs, tables_dir))
+        tables.drop(*read)
+        read = [docs]
     return docs

@@ -48,11 +48,6 @@ class Config:
     grad_clip: float = 1.0
     patience: int = 2
     seed: int = 0
-    # Settings of the transformer variant; accepted so configs round-trip.
-    ffn_width: int = 256
-    heads: int = 4
-    layers: int = 2
-    dropout: float = 0.1
 
     @property
     def patches(self) -> int:
@@ -256,12 +251,3 @@ def baseline_mse(ctx: np.ndarray, tgt: np.ndarray, batch_size: int):
         total += float(np.mean(y * y))
         batches += 1
     return total, batches
-
-
-def average(params: list[Params], weights: list[float]) -> Params:
-    """Weighted mean of parameter sets of one machine (data-parallel epochs)."""
-    w = np.asarray(weights, dtype=np.float64)
-    w = w / w.sum()
-    base = params[0]
-    arrays = [sum(wi * p.arrays()[k] for wi, p in zip(w, params)) for k in range(4)]
-    return Params(base.config, *arrays)
