@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions import names
 from fleetcast.functions.names import display_name as display_name_expr
 from fleetcast.operators import (anomaly, condition, daily, drift, evaluate, forecast, intervals, monitor, patch_linear,
-                                 points, prepare, promote, registry, report, train)
+                                 points, prepare, promote, regimes, registry, repair, report, train)
 from fleetcast.operators import series as series_ops
 from fleetcast.sources import artifacts, messages, store
 from fleetcast.streaming import forecast as stream_forecast
@@ -408,6 +408,19 @@ def sensor_drift(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK
     return condition.sensor_drift(_readings(spark, tables_dir), as_of, lookback, recent)
 
 
+def regime_changes(spark, tables_dir, as_of=DEFAULT_AS_OF, lookback=TRAIN_LOOKBACK):
+    return regimes.regime_changes(_readings(spark, tables_dir), as_of, lookback)
+
+
+def repair_machine_ids(spark, tables_dir, path: str | None = None):
+    """Store the readings under repaired machine ids, and return the misspelt ids with what became of them."""
+    readings, base = _readings(spark, tables_dir), path or new_work_path(spark, "repaired-readings")
+    store.write_part(repair.misspelt_ids(readings, _models(spark, tables_dir)), base, "misspelt")
+    misspelt = store.read_part(spark, base, "misspelt", f"{KEY} string, registered_id string, candidates long")
+    store.write_readings(repair.repair_ids(readings, misspelt), base, "readings")
+    return repair.count_misspelt(readings, misspelt)
+
+
 def daily_channel_stats(spark, tables_dir, path: str | None = None):
     """Add the store's readings to the daily statistics at ``path`` and return them."""
     return daily.add_readings(_readings(spark, tables_dir), path or new_work_path(configure(spark), "daily-statistics"))
