@@ -1,11 +1,11 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words become symbols: insult, threat, target, negation, reporting verb, other. Small
-transducers rewrite the symbols in turn: reported speech turns abuse into quoted
-abuse, negation turns it into denied abuse, and a target makes it aimed abuse. Their
-composition reads each clause once and leaves the kinds of abuse it matched. Each kind
-has a weight learned from labelled texts. Stems that mark toxic texts in any language
-join the insult list.
+Words become symbols: insult, threat, target, negation, reporting verb and so on. Small
+transducers rewrite the symbols in turn: one joins phrases such as "make you pay" into a
+threat, one turns abuse in reported speech into quoted abuse, one turns negated abuse into
+denied abuse, and one looks for a target on either side. Their composition reads each
+clause once and leaves the kinds of abuse it matched. Each kind has a weight learned from
+labelled texts. Stems that mark toxic texts in any language join the insult list.
 """
 
 from __future__ import annotations
@@ -22,18 +22,29 @@ from pyspark.sql import functions as F
 from fleetcast.llm.common import WorkTables, add_columns, crc_bucket, free_name, prepare, raw_texts
 from fleetcast.llm.labelled import fit_logistic, labelled_sample
 
-#: Seed words by symbol, in English, German, French and Spanish.
+#: Seed words by symbol, in English, German, French and Spanish. An "object" is a target that a verb may follow.
 WORDS = {
     "insult": "idiot moron stupid loser scum worthless pathetic disgusting trash clown imbecile "
-              "dummkopf abschaum versager connard abruti ordure imbécile estúpido basura idiota",
+              "dummkopf abschaum versager trottel schwachkopf erbärmlich widerlich wertlos nutzlos "
+              "connard abruti ordure imbécile crétin minable débile pathétique répugnant "
+              "estúpido estúpida basura idiota imbécil escoria inútil payaso patético asqueroso",
     "threat": "kill hurt destroy strangle murder töten umbringen verprügeln tuer frapper matar golpear",
-    "target": "you your yours u they them these those he she du dich dir ihr euch sie tu toi te vous ils elles "
-              "tú ti usted ustedes ellos ellas",
+    "target": "you your yours u they them these those he she du ihr sie tu vous ils elles tú usted ustedes ellos ellas",
+    "object": "dich dir euch te toi ti",
     "negation": "not never no isn aren wasn don doesn nicht nie kein keine ne pas jamais nunca jamás",
     "report": "said says wrote writes called calls claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
+    "force": "make makes",
+    "intent": "will gonna shall wirst werdet vas allez",
+    "pay": "pay suffer",
+    "regret": "regret bleed bereuen bluten regretter arrepentir",
 }
-SYMBOLS = ["other", "end", "insult", "threat", "target", "negation", "report"]
+SYMBOLS = ["other", "end", *WORDS]
+#: Symbols that together make a threat with a target.
+PHRASES = [(*start, last) for target in ("target", "object") for start, last in (
+    (("force", target), "pay"), (("force", target), "regret"), ((target, "intent"), "regret"))]
 KINDS = ["insult", "threat", "aimed insult", "aimed threat", "denied", "quoted"]
+#: Other words that may stand between abuse and the target after it.
+REACH = 2
 TOKENS = r"[^\W\d_]+|[.!?;:\n]"
 #: Stems are word beginnings of these lengths, or whole words.
 STEM_LENGTHS = (4, 5, 6)
@@ -43,32 +54,72 @@ STEM_ODDS, STEM_SHARE, STEM_TEXTS = 3.0, 0.01, 3
 FIT_TEXTS = 5000
 THRESHOLD = 0.3
 
-Rules = dict[tuple[int, str], tuple[int, str]]
+ABUSE = ("insult", "threat", "menace")
 
-#: (state, symbol) -> (next state, symbol passed on). Unlisted symbols pass unchanged.
-REPORTED: Rules = {(0, "report"): (1, "other"), (1, "insult"): (1, "quoted"), (1, "threat"): (1, "quoted")}
-NEGATED: Rules = {(0, "negation"): (1, "other"), (1, "insult"): (1, "denied"), (1, "threat"): (1, "denied")}
-AIMED: Rules = {(0, "target"): (1, "other"), (1, "insult"): (1, "aimed insult"), (1, "threat"): (1, "aimed threat")}
 
+def join_phrases(state: tuple[str, ...], symbol: str) -> tuple[tuple[str, ...], str]:
+    """Passes the last word of a phrase on as "menace". The state is the part of a phrase read so far."""
+    read = (*state, symbol)
+    if read in PHRASES:
+        return (), "menace"
+    while read and not any(p[:len(read)] == read for p in PHRASES):
+        read = read[1:]
+    return read, symbol
 
-def compose(*parts: Rules) -> tuple[np.ndarray, list[list[int]]]:
-    """One transducer that passes each symbol through all parts; state bits are the parts' states.
 
-    Returns the next state and the index of the matched kind, or -1, by state and symbol.
-    The end of a clause resets every part.
+def after(trigger: str, kind: str):
+    """A transducer that turns all abuse after ``trigger`` into ``kind``, until the clause ends."""
+    def rewrite(state: tuple[str, ...], symbol: str) -> tuple[tuple[str, ...], str]:
+        if symbol in (trigger, "end"):
+            return ((kind,) if symbol == trigger else ()), symbol
+        return state, kind if state and symbol in ABUSE else symbol
+
+    return rewrite
+
+
+def find_targets(state: tuple, symbol: str) -> tuple[tuple, str]:
+    """Decides which abuse is aimed; may pass two kinds on, joined by "+".
+
+    A target before an insult counts, as does one shortly after any abuse. Before a threat only
+    an object counts: "they destroy" threatens nobody. The state is the target seen so far, abuse
+    that still waits for one, and the number of words since.
+    """
+    seen, held, gap = state or ("", "", 0)
+    if symbol == "end":
+        return (), held
+    if symbol in ("target", "object"):
+        return ("object" if "object" in (seen, symbol) else symbol, "", 0), held and f"aimed {held}"
+    if symbol == "menace":
+        return (seen, "", 0), f"{held}+aimed threat"
+    if symbol in ABUSE:
+        if seen == "object" or seen and symbol == "insult":
+            return (seen, "", 0), f"{held}+aimed {symbol}"
+        return (seen, symbol, 0), held
+    if held and gap == REACH:
+        return (seen, "", 0), f"{held}+{symbol}"
+    return (seen, held, gap + 1 if held else 0), symbol
+
+
+def compose(*parts) -> tuple[list[list[int]], list[list[list[int]]]]:
+    """One transducer that passes each symbol through all parts.
+
+    Returns the next state and the indices of the matched kinds, by state and symbol.
     """
-    following = np.zeros((2 ** len(parts), len(SYMBOLS)), np.int32)
-    matched = [[-1] * len(SYMBOLS) for _ in following]
-    for state in range(len(following)):
-        for i, symbol in enumerate(SYMBOLS):
-            if symbol == "end":
-                continue
-            reached, passed = 0, symbol
-            for bit, rules in enumerate(parts):
-                own, passed = rules.get((state >> bit & 1, passed), (state >> bit & 1, passed))
-                reached |= own << bit
-            following[state, i] = reached
-            matched[state][i] = KINDS.index(passed) if passed in KINDS else -1
+    states, following, matched = {((),) * len(parts): 0}, [], []
+    reached = list(states)
+    for state in reached:  # Grows while new states are found.
+        following.append([])
+        matched.append([])
+        for passed in SYMBOLS:
+            to = []
+            for part, own in zip(parts, state):
+                own, passed = part(own, passed)
+                to.append(own)
+            if tuple(to) not in states:
+                states[tuple(to)] = len(reached)
+                reached.append(tuple(to))
+            following[-1].append(states[tuple(to)])
+            matched[-1].append([KINDS.index(k) for k in passed.split("+") if k in KINDS])
     return following, matched
 
 
@@ -104,9 +155,9 @@ class Grammar:
     def __init__(self, stems: set[str]):
         self.symbol = Lexicon(stems).__getitem__
         self.tokens = re.compile(TOKENS).findall
-        self.following, self.matched = compose(REPORTED, NEGATED, AIMED)
-        self.following = self.following.tolist()
-        self.abuse = bytes([SYMBOLS.index("insult"), SYMBOLS.index("threat")])
+        self.following, self.matched = compose(
+            join_phrases, after("report", "quoted"), after("negation", "denied"), find_targets)
+        self.abuse = bytes(SYMBOLS.index(s) for s in ("insult", "threat", "pay", "regret"))
         self.end = bytes([SYMBOLS.index("end")])
 
     def count(self, text: str) -> list[int]:
@@ -117,8 +168,8 @@ class Grammar:
         for clause in symbols.split(self.end):
             if any(a in clause for a in self.abuse):
                 state = 0
-                for s in clause:
-                    if (kind := self.matched[state][s]) >= 0:
+                for s in clause + self.end:
+                    for kind in self.matched[state][s]:
                         counts[kind] += 1
                     state = self.following[state][s]
         return counts
@@ -165,7 +216,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         grammar, found = Grammar(stems), Counter()
         for batch in batches:
             for text_, label_, weight in zip(*(c.to_pylist() for c in batch.columns)):
-                found[(*(min(n, 20) for n in grammar.count(text_)), label_)] += weight
+                found[(*grammar.count(text_), label_)] += weight
         yield pa.RecordBatch.from_pydict({"kinds": pa.array([list(k[:-1]) for k in found], pa.list_(pa.int32())),
                                           "label": pa.array([k[-1] for k in found], pa.int32()),
                                           "n": pa.array(list(found.values()), pa.float64())})

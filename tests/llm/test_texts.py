@@ -159,6 +159,19 @@ def test_licence_sentences_and_rules(make_docs, odd_texts):
     assert got == {(10, "Apache-2.0", 4), (11, "MIT", 1), (12, "CC-BY-NC-4.0", 1)}
 
 
+def test_licence_names_are_whole_and_consistent():
+    names = lambda text: [m[0] for m in licenses.match_rules(licenses.identify(text))]
+    assert names("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.") == ["MPL-2.0"]
+    assert names("The MIT License (MIT)\n\nCopyright X") == ["MIT"] == names("Released under the MIT License (MIT).")
+    assert names("SPDX-License-Identifier: MIT OR Apache-2.0") == ["MIT OR Apache-2.0"]
+    assert names("SPDX-License-Identifier: (apache-2.0 WITH LLVM-exception)\n") == ["Apache-2.0 WITH LLVM-exception"]
+    assert names("spdx-license-identifier: MIT and more text") == ["MIT"]
+    assert names("the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, "
+                 "or (at your option) any later version.") == ["GPL-3-or-later"]
+    assert names("This is free and unencumbered software released into the public domain.") == ["Unlicense"]
+    assert names("Call me later. Or any later version of it.") == []
+
+
 def test_each_licence_sentence_is_found_alone_and_wrapped(make_docs):
     sentences = {
         "spdx": "SPDX-License-Identifier: MIT", "apache-notice": "Released under the Apache License, Version 2.0",
@@ -168,8 +181,15 @@ def test_each_licence_sentence_is_found_alone_and_wrapped(make_docs):
         "agpl-notice": "GNU Affero General Public License version 3", "lgpl-notice": "GNU Lesser General Public License v2.1",
         "gpl-notice": "GNU General Public License v3", "mpl-notice": "Mozilla Public License 2.0",
         "cc-notice": "Released under CC BY 4.0", "public-domain": "Released into the public domain",
-        "reserved": "All rights reserved"}
+        "reserved": "All rights reserved", "mit-title": "The MIT License (MIT)", "isc-notice": "Licensed under the ISC License",
+        "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "boost-notice": "Boost Software License - Version 1.0", "eclipse-notice": "Eclipse Public License v. 2.0",
+        "artistic-notice": "Artistic License 2.0", "cddl-notice": "Common Development and Distribution License (CDDL) 1.0",
+        "eupl-notice": "European Union Public Licence v1.2",
+        "zlib-as-is": "This software is provided 'as-is', without any express or implied warranty",
+        "unlicense": "This is free and unencumbered software"}
     parts = {  # These count only within a whole licence text.
+        "or-later": "or (at your option) any later version",
         "apache-compliance": "You may not use this file except in compliance with the License",
         "apache-copy": "You may obtain a copy of the License at",
         "apache-as-is": "Unless required by applicable law or agreed to in writing, software",
@@ -202,6 +222,13 @@ def test_grammar_reads_clauses():
     kinds = lambda text: {k for k, n in zip(toxicity.KINDS, grammar.count(text)) if n}
     assert kinds("You are an idiot.") == {"aimed insult"} and kinds("What an idiot.") == {"insult"}
     assert kinds("You are not stupid.") == {"denied"} and kinds("She said you are stupid.") == {"quoted"}
+    # Made-up abuse for the test.
+    assert kinds("They destroy old buildings.") == {"threat"} and kinds("I will kill you.") == {"aimed threat"}
+    assert kinds("I will find you and make you pay.") == {"aimed threat"} == kinds("You will regret this.")
+    assert kinds("Ich werde dich töten.") == {"aimed threat"} and kinds("An idiot like you.") == {"aimed insult"}
+    assert kinds("I will not hurt you.") == {"denied"} and kinds("He said he will make you pay.") == {"quoted"}
+    assert kinds("You pay at the door. They will suffer no delay. Make a plan.") == set()
+    assert grammar.count("Idiot, moron, they hurt the birds near the old river")[:4] == [1, 1, 1, 0]
     assert kinds("Glorbish thing. Fine day.") == {"insult"} and kinds("You walk. Nice.") == set()
 
 
