@@ -71,3 +71,10 @@ def test_repaired_readings_are_stored(spark, data_root, scratch):
     stored = spark.read.parquet(f"{scratch}/readings/*")
     assert stored.count() == spark.read.parquet(f"{tables}/readings.parquet").count()
     assert stored.join(found.where("registered_id IS NOT NULL"), "workspace_id").count() == 0
+
+
+def test_machines_that_fit_a_task_are_never_numbered_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "number_rows", None)
+    rows = series_rows("press", 200, value=lambda i: (float(i % 7 + 50 * (i >= 80)),) * len(CHANNELS))
+    found = regimes.regime_changes(readings(spark, rows)).where("channel = 'accY'").orderBy("regime").collect()
+    assert [r["values"] for r in found] == [80, 120]
