@@ -26,10 +26,13 @@ def readings_to_points(readings: DataFrame) -> DataFrame:
 
 
 def pivot_points(points: DataFrame) -> DataFrame:
-    """One wide row per reading from its points; a channel without a point is null."""
-    wide = (points.groupBy(KEY, "sensor_type", TIME, SEQ)
-            .pivot("field", list(CHANNELS)).agg(F.first("value")))
-    return wide.select(KEY, "sensor_type", TIME, SEQ, *[F.col(c).cast("double") for c in CHANNELS])
+    """One wide row per reading from its points; a channel without a point is null.
+
+    All channels are picked in one aggregate with one group per reading. A ``pivot`` would first
+    group by the channel too, which takes several times the memory.
+    """
+    value = lambda c: F.first(F.when(F.col("field") == c, F.col("value")), ignorenulls=True).cast("double").alias(c)
+    return points.groupBy(KEY, "sensor_type", TIME, SEQ).agg(*[value(c) for c in CHANNELS])
 
 
 def count_points(readings: DataFrame, as_of: datetime = DEFAULT_AS_OF,

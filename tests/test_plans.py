@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from builders import AS_OF, MODELS_DDL, model, readings, series_rows
-from fleetcast.operators import anomaly, forecast, registry, series
+from fleetcast.operators import anomaly, forecast, points, registry, series
 from fleetcast.sources import messages
 
 
@@ -67,3 +67,9 @@ def test_message_json_is_parsed_once(spark):
                                  messages.MESSAGES_DDL)
     plan = _plan(messages.decode_readings(msgs))
     assert plan.count("parseJson") == 1
+
+
+def test_points_are_pivoted_with_one_group_per_reading(spark):
+    rows = points.pivot_points(points.readings_to_points(readings(spark, [("m", AS_OF, 1, 2.0)])))
+    assert "pivotfirst" not in _plan(rows)
+    assert [r["current"] for r in rows.collect()] == [2.0]
