@@ -68,3 +68,11 @@ def test_fleet_training_is_deterministic_and_isolated(spark, scratch):
     assert stored.count() == 2 and stored.where(F.col("backend") == "patch_linear").count() == 2
     assert all(patch_linear.decode(bytes(r["weights"])) is not None for r in stored.collect())
     assert stored.where(F.col("version") == version).count() == 2
+
+
+def test_training_updates_all_weights_in_one_array():
+    cfg = patch_linear.Config()
+    p = patch_linear.init_params(cfg, np.random.default_rng(1))
+    windows = patch_linear.sequences_from_rows(np.random.default_rng(2).random((80, 6)), 60)
+    patch_linear.train_epoch(p, windows[:, :50], windows[:, 50:], np.random.default_rng(3))
+    assert p.W.any() and len({id(a.base) for a in p.arrays()}) == 1
