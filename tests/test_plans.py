@@ -3,7 +3,8 @@
 from datetime import timedelta
 
 from builders import AS_OF, MODELS_DDL, model, readings, series_rows
-from fleetcast.operators import anomaly, forecast, points, registry, series
+from fleetcast.operators import anomaly, forecast, points, prepare, registry, series
+from fleetcast.session import configure
 from fleetcast.sources import messages
 
 
@@ -73,3 +74,21 @@ def test_points_are_pivoted_with_one_group_per_reading(spark):
     rows = points.pivot_points(points.readings_to_points(readings(spark, [("m", AS_OF, 1, 2.0)])))
     assert "pivotfirst" not in _plan(rows)
     assert [r["current"] for r in rows.collect()] == [2.0]
+
+
+def test_sequences_remove_copies_once(spark):
+    plan = _plan(prepare.sliding_sequences(readings(spark, series_rows("m", 70)), AS_OF))
+    assert str(AS_OF.date()) not in plan  # the range was cut out before, and only stored rows are read
+
+
+def test_whole_rows_are_dealt_to_chunks_once_for_blocks(spark):
+    plan = _plan(prepare.gap_aware_sequences(readings(spark, series_rows("m", 70)), AS_OF))
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(dealt) == 2  # the rows, and the times alone
+
+
+def test_task_size_does_not_follow_the_size_of_the_tables(spark):
+    configure(spark)
+    for part, most in (("sql.files.maxPartitionBytes", "16m"), ("sql.adaptive.advisoryPartitionSizeInBytes", "8m")):
+        assert spark.conf.get(f"spark.{part}") == most
+    assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 1000
