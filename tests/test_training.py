@@ -76,3 +76,35 @@ def test_training_updates_all_weights_in_one_array():
     windows = patch_linear.sequences_from_rows(np.random.default_rng(2).random((80, 6)), 60)
     patch_linear.train_epoch(p, windows[:, :50], windows[:, 50:], np.random.default_rng(3))
     assert p.W.any() and len({id(a.base) for a in p.arrays()}) == 1
+
+
+def test_training_step_works_in_single_precision_with_exact_gradients():
+    cfg = patch_linear.Config(width=4)
+    rng = np.random.default_rng(1)
+    p = patch_linear.init_params(cfg, rng)
+    p.W[:], p.e_bias[:] = rng.normal(size=p.W.shape), rng.normal(size=p.e_bias.shape)
+    trainer = patch_linear.Trainer(p)
+    assert {a.dtype for a in (trainer.flat, trainer.g, trainer.m, trainer.v)} == {np.dtype(np.float32)}
+    z, y = patch_linear._centre(rng.random((8, 50, 6)), rng.random((8, 10, 6)))
+    trainer.loss(z, y)
+    found = trainer.g.astype(float)
+    # The same slopes from small changes of single weights: embedding, its bias, head and last bias.
+    for i in (0, 21, 30, 500, trainer.flat.size - 1):
+        there = []
+        for change in (0.01, -0.01):
+            trainer.flat[i] += np.float32(change)
+            there.append(trainer.loss(z, y))
+            trainer.flat[i] -= np.float32(change)
+        assert math.isclose((there[0] - there[1]) / 0.02, found[i], rel_tol=0.02, abs_tol=1e-4)
+
+
+def test_losses_are_means_of_batch_means():
+    cfg = patch_linear.Config(width=4)
+    rng = np.random.default_rng(1)
+    p = patch_linear.init_params(cfg, rng)
+    p.W[:] = rng.normal(size=p.W.shape)
+    ctx, tgt = rng.random((1029, 50, 6)), rng.random((1029, 10, 6))
+    for found, model in ((patch_linear.evaluate(p, ctx, tgt, 8), p), (patch_linear.baseline_mse(ctx, tgt, 8), None)):
+        square = np.array([np.mean((patch_linear.predict(model, c, 10) - t) ** 2) for c, t in zip(ctx, tgt)])
+        batches = [square[i:i + 8].mean() for i in range(0, len(square), 8)]
+        assert found[1] == len(batches) and math.isclose(found[0], sum(batches), rel_tol=1e-5)
