@@ -133,3 +133,10 @@ def test_numbering_keeps_a_busy_machine_spread_over_partitions(spark):
     hot = numbered.where(F.col("workspace_id") == "hot")
     assert hot.select(F.spark_partition_id()).distinct().count() > 1
     assert sorted(r[0] for r in hot.select("pos").collect()) == list(range(1, 1501))
+
+
+def test_copies_are_dropped_while_numbering(spark):
+    df = readings(spark, series_rows("a", 200) + series_rows("b", 30, start_seq=1000))
+    got = series.number_rows(df.unionByName(df), partitions=7, copies=True).select("workspace_id", "seq", "pos").collect()
+    assert sorted((r.workspace_id, r.pos, r.seq) for r in got) == (
+        [("a", i + 1, i) for i in range(200)] + [("b", i + 1, 1000 + i) for i in range(30)])
