@@ -41,25 +41,34 @@ def forecast_intervals(history: DataFrame, readings: DataFrame, share: float = 0
     when the latest was issued. With ``n`` of them the margin is the ``share * (n + 1)``-th
     smallest, rounded up, which also holds for the next error; it is null if there are too few.
     """
-    cells = history.dropDuplicates([KEY, "issued_at", "step", "channel"])
     span = F.when(F.col("hi") == F.col("lo"), 1.0).otherwise(F.col("hi") - F.col("lo"))
     due = F.timestamp_micros(F.unix_micros("issued_at") + F.col("step") * int(STEP / timedelta(microseconds=1)))
-    latest = history.groupBy(KEY).agg(F.max("issued_at").alias("_latest"))
-    cells = cells.join(latest, KEY).select(KEY, "issued_at", "_latest", "step", "channel", due.alias("at"),
-                                           (F.col("lo") + F.col("yhat_scaled") * span).alias("yhat"))
+    cells = history.select(KEY, "issued_at", "step", "channel", due.alias("at"), (F.col("lo") + F.col("yhat_scaled") * span).alias("yhat"))
+    # One row per machine. Most readings may belong to machines or times without forecasts; they are left out before the shuffle.
+    times = F.broadcast(cells.groupBy(KEY).agg(F.max("issued_at").alias("_latest"), F.min("at").alias("_first")))
+    cells = cells.join(times, KEY)
+    near = readings.join(times, KEY).where(F.col(TIME).between(F.col("_first") - TOLERANCE, F.col("_latest")))
     known = F.unix_micros("_latest") - F.unix_micros("at") >= int(TOLERANCE / timedelta(microseconds=1))
     earlier = cells.where((F.col("issued_at") < F.col("_latest")) & known)
-    actual = nearest_readings(earlier, readings).select(KEY, "at", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("channel"), F.col(c).alias("actual")) for c in CHANNELS])))
-    error = F.abs(present(F.col("actual")) - present(F.col("yhat")))
-    errors = earlier.join(actual, [KEY, "at", "channel"]).withColumn("error", error).where("error IS NOT NULL")
+
+    # Repeated rows are dropped where they meet the readings, so they take no shuffle of their own.
+    repeated = [KEY, "at", "issued_at", "step", "channel"]
+    once = earlier.select(*repeated, "yhat").repartition(KEY, "at").dropDuplicates(repeated)
+    # Channels are picked after the join, so a matched reading is moved once and not once per channel.
+    actual = F.coalesce(*[F.when(F.col("channel") == c, present(F.col(c))) for c in CHANNELS])
+    matched = once.join(nearest_readings(earlier, near), [KEY, "at"])
+    errors = matched.withColumn("error", F.abs(actual - present(F.col("yhat")))).where("error IS NOT NULL")
 
     series = [KEY, "step", "channel"]
-    ranked = errors.withColumn("_rank", F.row_number().over(Window.partitionBy(*series).orderBy("error")))
-    counts = errors.groupBy(*series).agg(F.count(F.lit(1)).alias("errors"))
+    # Ranked and counted in one pass: each further use of the errors would match all readings again.
+    by_series = Window.partitionBy(*series)
+    ranked = (errors.select(*series, "error", F.row_number().over(by_series.orderBy("error")).alias("_rank"))
+              .withColumn("_errors", F.count(F.lit(1)).over(by_series)))
     # Without the small deduction, 0.9 * 10 would round up to 10.
-    place = F.ceil(F.lit(share) * (F.col("errors") + 1) - 1e-9)
-    margins = ranked.join(counts, series).where(F.col("_rank") == place).select(*series, F.col("error").alias("margin"))
-    return (cells.where(F.col("issued_at") == F.col("_latest")).join(counts, series, "left").join(margins, series, "left")
+    place = F.ceil(F.lit(share) * (F.col("_errors") + 1) - 1e-9)
+    margins = ranked.groupBy(*series).agg(F.first("_errors").alias("errors"),
+                                          F.min(F.when(F.col("_rank") == place, F.col("error"))).alias("margin"))
+    latest = cells.where(F.col("issued_at") == F.col("_latest")).dropDuplicates([KEY, "issued_at", "step", "channel"])
+    return (latest.join(margins, series, "left")
             .select(KEY, "issued_at", "step", "channel", "yhat", F.coalesce("errors", F.lit(0)).alias("errors"), "margin",
                     (F.col("yhat") - F.col("margin")).alias("lower"), (F.col("yhat") + F.col("margin")).alias("upper")))
