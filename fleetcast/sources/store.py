@@ -80,6 +80,8 @@ def compact(readings: DataFrame) -> DataFrame:
 
     Each channel keeps its newest value that is not null (by ``seq``), so a partial write
     erases nothing. Null ids and types are keys of their own. Compacting twice changes nothing.
+    Few readings share a key, so grouping them before the shuffle would only take memory.
     """
     newest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(SEQ))).alias(c) for c in CHANNELS]
-    return readings.groupBy(KEY, "sensor_type", TIME).agg(F.max(SEQ).alias(SEQ), *newest)
+    series = [KEY, "sensor_type", TIME]
+    return readings.repartition(*series).groupBy(*series).agg(F.max(SEQ).alias(SEQ), *newest)
