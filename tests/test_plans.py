@@ -5,7 +5,7 @@ from datetime import timedelta
 from builders import AS_OF, MODELS_DDL, model, readings, series_rows
 from fleetcast.operators import anomaly, forecast, points, prepare, registry, series
 from fleetcast.session import configure
-from fleetcast.sources import messages
+from fleetcast.sources import messages, store
 
 
 def _plan(df):
@@ -92,3 +92,12 @@ def test_task_size_does_not_follow_the_size_of_the_tables(spark):
     for part, most in (("sql.files.maxPartitionBytes", "16m"), ("sql.adaptive.advisoryPartitionSizeInBytes", "8m")):
         assert spark.conf.get(f"spark.{part}") == most
     assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 1000
+
+
+def test_copies_are_looked_for_after_the_shuffle_only(spark):
+    # Keys of readings are nearly unique: a hash table of them before the shuffle grows with the files.
+    df = readings(spark, series_rows("a", 5))
+    for grouped in (series.series(df, AS_OF), store.compact(df)):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
+        assert plan.count("Exchange") == 1
