@@ -38,6 +38,9 @@ from fleetcast.streaming.state import keyed_stream, path_exists
 STATE_COLUMNS = [KEY, TIME, SEQ, *CHANNELS]
 STATE_DDL = f"{KEY} string, {TIME} timestamp, {SEQ} bigint, {', '.join(f'{c} double' for c in CHANNELS)}"
 
+#: New rows to gather at least before old ones are dropped.
+TRIM_ROWS = 50_000
+
 
 def within_lookback(rows: pd.DataFrame, lookback: timedelta) -> pd.DataFrame:
     """Distinct rows less than ``lookback`` behind the newest of their machine."""
@@ -46,12 +49,17 @@ def within_lookback(rows: pd.DataFrame, lookback: timedelta) -> pd.DataFrame:
 
 
 def trim(lookback: timedelta):
+    """Rows of a partition that forecasts may need; rows kept so far are only searched again once as many new ones came."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
+        parts, kept, added = [], 0, 0
         for batch in batches:
-            kept = within_lookback(batch if kept is None else pd.concat([kept, batch]), lookback)
-        if kept is not None:
-            yield kept
+            parts.append(batch)
+            added += len(batch)
+            if added > max(kept, TRIM_ROWS):
+                parts = [within_lookback(pd.concat(parts), lookback)]
+                kept, added = len(parts[0]), 0
+        if parts:
+            yield within_lookback(pd.concat(parts), lookback)
     return run
 
 

@@ -133,3 +133,21 @@ def test_forecasts_do_not_depend_on_the_triggers(spark, scratch, triggers):
     cells = lambda rows: sorted((r["workspace_id"], r["step"], r["channel"], round(r["yhat"], 9)) for r in rows.collect())
     got = cells(last_forecasts(spark, f"{scratch}/out"))
     assert got == cells(forecast_fleet(df, models, AS_OF)) and {r[0] for r in got} == {"steady"}
+
+
+def test_trimming_handles_each_row_a_few_times_however_many_are_kept(monkeypatch):
+    import pandas as pd
+
+    from fleetcast.streaming import forecast
+
+    handled, within = [], forecast.within_lookback
+    monkeypatch.setattr(forecast, "within_lookback", lambda rows, lookback: handled.append(len(rows)) or within(rows, lookback))
+    monkeypatch.setattr(forecast, "TRIM_ROWS", 10)
+    start = pd.Timestamp("2026-11-01", tz="UTC")
+    # Made up for the test: one machine ends early and loses nothing, the other keeps its last hour.
+    rows = pd.DataFrame({"workspace_id": ["a", "b"] * 2000, "seq": range(4000),
+                         "ts": [start + pd.Timedelta(seconds=i if i % 2 else i / 100) for i in range(4000)]})
+    out = pd.concat(forecast.trim(timedelta(minutes=60))(rows[i:i + 10] for i in range(0, 4000, 10)))
+    assert sorted(out["seq"]) == sorted(within(rows, timedelta(minutes=60))["seq"]) and len(out) < 4000
+    assert sum(handled) < 6 * len(rows)
+    assert not list(forecast.trim(timedelta(minutes=60))(iter([])))
