@@ -101,3 +101,12 @@ def test_copies_are_looked_for_after_the_shuffle_only(spark):
         plan = grouped._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
         assert plan.count("Exchange") == 1
+
+
+def test_bounds_are_found_without_shuffling_readings(spark):
+    rows = series_rows("a", 5) + [("a", AS_OF - timedelta(seconds=1), 90, float("nan"))]
+    df = readings(spark, rows + rows[:3])
+    bounds = prepare.fit_minmax(df, AS_OF)
+    plan = _plan(bounds)
+    assert plan.count("Exchange") == 1 and "seq" not in plan.split("Exchange")[0]
+    assert {(r["lo"], r["hi"]) for r in bounds.collect()} == {(0.0, 4.0)}
