@@ -110,3 +110,15 @@ def test_bounds_are_found_without_shuffling_readings(spark):
     plan = _plan(bounds)
     assert plan.count("Exchange") == 1 and "seq" not in plan.split("Exchange")[0]
     assert {(r["lo"], r["hi"]) for r in bounds.collect()} == {(0.0, 4.0)}
+
+
+def test_readings_stay_where_they_are_to_get_their_means(spark):
+    # Large tables are not broadcast by their estimated size.
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = _plan(prepare.impute_mean(readings(spark, series_rows("a", 5)), AS_OF))
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
