@@ -98,6 +98,24 @@ def test_training_step_works_in_single_precision_with_exact_gradients():
         assert math.isclose((there[0] - there[1]) / 0.02, found[i], rel_tol=0.02, abs_tol=1e-4)
 
 
+def test_training_step_is_adamw_in_four_arrays():
+    cfg = patch_linear.Config(width=4, grad_clip=0.5)
+    rng = np.random.default_rng(1)
+    trainer = patch_linear.Trainer(patch_linear.init_params(cfg, rng))
+    size = trainer.flat.size
+    assert sum(isinstance(a, np.ndarray) and a.size == size for a in vars(trainer).values()) == 4
+    weights, m, v = trainer.flat.astype(float), np.zeros(size), np.zeros(size)
+    for t in range(1, 21):
+        slopes = rng.normal(scale=0.1 * (t % 3), size=size)
+        trainer.g[:] = slopes
+        trainer.step()
+        slopes *= min(1.0, cfg.grad_clip / (np.linalg.norm(slopes) + 1e-6))
+        m, v = 0.9 * m + 0.1 * slopes, 0.999 * v + 0.001 * slopes ** 2
+        weights *= 1 - cfg.learning_rate * cfg.weight_decay
+        weights -= cfg.learning_rate * m / (1 - 0.9 ** t) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
+    assert np.allclose(trainer.flat, weights, rtol=0, atol=1e-5)
+
+
 def test_losses_are_means_of_batch_means():
     cfg = patch_linear.Config(width=4)
     rng = np.random.default_rng(1)
