@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from builders import AS_OF, readings, series_rows
 from fleetcast.operators import patch_linear, train
+from fleetcast.operators.series import number_rows
+from fleetcast.schema import CHANNELS
 
 
 def _signal(i, phase=0.0):
@@ -126,3 +128,15 @@ def test_losses_are_means_of_batch_means():
         square = np.array([np.mean((patch_linear.predict(model, c, 10) - t) ** 2) for c, t in zip(ctx, tgt)])
         batches = [square[i:i + 8].mean() for i in range(0, len(square), 8)]
         assert found[1] == len(batches) and math.isclose(found[0], sum(batches), rel_tol=1e-5)
+
+
+def test_each_pass_gets_just_the_chunks_with_its_sequences(spark):
+    cfg = patch_linear.Config(width=4)
+    rows = series_rows("a", 700, value=_signal) + series_rows("b", 61, start_seq=1000, value=_signal)
+    series = number_rows(readings(spark, rows).select("workspace_id", "ts", "seq", *CHANNELS))
+    packed = train.training_rows(series, train.outcome_table(series, 60), 60, 64)
+    counts = {(r.workspace_id, r.chunk): [len(x) for x in train._sequences(r, cfg)[::2]] for r in packed.collect()}
+    assert [sum(n[i] for n in counts.values()) for i in (0, 1)] == [512 + 1, 129 + 1]
+    for i, part in enumerate(train.split_chunks(packed, 64)):
+        found = {(r.workspace_id, r.chunk) for r in part.select("workspace_id", "chunk").collect()}
+        assert found == {key for key, n in counts.items() if n[i]} and len(found) < len(counts)
